@@ -28,7 +28,7 @@ def encode_framed_string(text: Column, schema_id: int) -> Column:
     groups = F.transform(
         F.sequence(F.lit(0), nbytes - 1),
         lambda i: F.lpad(F.hex(
-            F.shiftright(zigzag, i * 7).bitwiseAND(127)
+            F.floor(zigzag / F.pow(F.lit(2), i * 7)).cast("long").bitwiseAND(127)
             + F.when(i < nbytes - 1, 128).otherwise(0)), 2, "0"),
     )
     varint = F.unhex(F.array_join(groups, ""))
@@ -37,7 +37,7 @@ def encode_framed_string(text: Column, schema_id: int) -> Column:
 
 def _byte_at(payload: Column, pos: Column) -> Column:
     """Unsigned value of the byte at 1-based ``pos``."""
-    return F.conv(F.hex(F.substring(payload, pos, 1)), 16, 10).cast("long")
+    return F.conv(F.hex(payload.substr(pos, F.lit(1))), 16, 10).cast("long")
 
 
 def decode_framed_string(payload: Column, schema_id: int) -> Column:
@@ -56,13 +56,13 @@ def decode_framed_string(payload: Column, schema_id: int) -> Column:
         F.slice(raw, 1, F.greatest(last, F.lit(1))),
         F.struct(F.lit(0).cast("long").alias("v"), F.lit(0).alias("shift")),
         lambda acc, b: F.struct(
-            (acc["v"] + F.shiftleft(b.bitwiseAND(127), acc["shift"])).alias("v"),
+            (acc["v"] + b.bitwiseAND(127) * F.pow(F.lit(2), acc["shift"]).cast("long")).alias("v"),
             (acc["shift"] + 7).alias("shift"),
         ),
     )["v"]
     length = F.shiftright(value, 1).bitwiseXOR(-(value.bitwiseAND(1)))
     start = 6 + last
-    body = F.substring(payload, start, length.cast("int"))
+    body = payload.substr(start.cast("int"), length.cast("int"))
     ok = (
         payload.isNotNull()
         & (size >= 6)

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-MESSAGE_SCHEMA = StructType.fromDDL(
-    "topic string, partition int, offset bigint, key binary, value binary, "
-    "timestamp timestamp, timestampType int"
-)
+MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, "
+                  "timestamp timestamp, timestampType int")
+MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
 RECORD_ID = ["topic", "partition", "offset"]
 
 
@@ -34,14 +32,18 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def stream_message_log(spark: SparkSession, path: str, topics: list[str] | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The exported message log read as a stream of new files, with a declared
-    schema."""
+def stream_message_log(spark: SparkSession, folder: str, topics: list[str] | None = None,
+                       max_files_per_trigger: int | None = None,
+                       file_filter: str | None = None) -> DataFrame:
+    """The exported message log read as a stream of new files in ``folder``
+    (optionally only files whose name matches ``file_filter``), with a
+    declared schema."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
+    df = reader.parquet(folder)
     if topics:
         df = df.where(F.col("topic").isin(topics))
     return df
@@ -57,7 +59,7 @@ def stream_kafka(spark: SparkSession, servers: str, topics: list[str],
             .option("startingOffsets", starting)
             .options(**(options or {}))
             .load()
-            .select(*[c for c in MESSAGE_SCHEMA.fieldNames()]))
+            .select(*MESSAGE_COLUMNS))
 
 
 def stream_kinesis(spark: SparkSession, stream_name: str, region: str,
