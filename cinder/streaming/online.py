@@ -74,8 +74,8 @@ def standardize_running(examples: DataFrame, names: list[str]) -> DataFrame:
     scanned = running_before(long, ["feature"], "__bucket", "seq",
                              {"value": "__s", "__sq": "__ss", "__one": "__n"}, "sum")
     n = F.col("__n")
-    mean = F.col("__s") / n
-    var = F.greatest(F.col("__ss") / n - mean * mean, F.lit(0.0))
+    mean = F.try_divide(F.col("__s"), n)
+    var = F.greatest(F.try_divide(F.col("__ss"), n) - mean * mean, F.lit(0.0))
     sd = F.sqrt(var)
     z = F.when((n > 0) & (sd > 0), (F.col("value") - mean) / sd).otherwise(F.lit(0.0))
     return scanned.select("seq", "feature", "value", z.alias("z"))
