@@ -196,3 +196,41 @@ def micro_batch_handoff(spark: SparkSession, folder: str) -> DataFrame:
 
     run_batches(stream, handoff(per_topic, base + "/out"), base + "/checkpoint")
     return spark.read.parquet(base + "/out")
+
+
+# Per-topic profile of the message log.
+MESSAGE_TOPIC_PROFILE_SQL = """
+WITH d AS (
+  SELECT topic, "partition", "offset", count(*) AS n, max((value IS NULL)::INT) AS nv,
+         max((key IS NULL)::INT) AS nk, min("timestamp") AS ts
+  FROM messages GROUP BY topic, "partition", "offset"
+), l AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM d
+)
+SELECT topic, sum(n)::BIGINT AS records, count(*) AS distinct_records,
+       (sum(n) - count(*))::BIGINT AS copies, sum(nv)::BIGINT AS null_values,
+       sum(nk)::BIGINT AS null_keys, count(*) FILTER (WHERE ts < prev) AS late,
+       min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT "partition") AS partitions
+FROM l GROUP BY topic
+"""
+
+# The five counter records with the lowest offsets, decoded.
+COUNTER_STREAM_TAKE_SQL = """
+WITH r AS (
+  SELECT DISTINCT "partition", "offset", value FROM messages WHERE topic = 'counters'
+), t AS (SELECT * FROM r ORDER BY "offset" LIMIT 5),
+j AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value)::JSON END AS v
+  FROM t
+)
+SELECT "partition", "offset",
+       CASE WHEN json_type(v, '$.message_type') = 'VARCHAR' THEN v ->> '$.message_type' END AS message_type,
+       CASE WHEN json_type(v, '$.count') IN ('UBIGINT', 'BIGINT')
+             AND (v ->> '$.count')::HUGEINT BETWEEN -2147483648 AND 2147483647
+            THEN (v ->> '$.count')::INT END AS count
+FROM j
+"""
