@@ -59,4 +59,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         repeated = contracted.groupBy("a").count().where("count > 1").limit(1).count()
         stars = contracted
         if not open_ends and not repeated:
-            return stars.toDF("id", "component")
+            return stars.union(stars.select("b", "b").distinct()).toDF("id", "component")

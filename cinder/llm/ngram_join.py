@@ -33,8 +33,6 @@ from cinder.session import read_table
 #: A shingle is common if one document in so many has it: the table of common
 #: shingles then has at most this many times the mean number of shingles of a document.
 COMMON_SHARE = 1000
-#: Rounds that compare each set with one central set only, before the remaining pairs are checked.
-PIVOT_ROUNDS = 3
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -47,48 +45,54 @@ def _table(**columns: tuple[object, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], names=list(columns))
 
 
-def _set_ids(width: int) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [(len(s), _signature(s)) for _, s in shingle_sets(batch["text"], width)]
-            yield _table(doc_id=(batch["doc_id"], pa.int64()), n=([x[0] for x in found], pa.int64()),
-                         set_id=([x[1] for x in found], pa.int64()))
-    return run
+class _Counts:
+    """Running counts of the shingles of a partition's sets."""
 
+    def __init__(self) -> None:
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.pending: list[np.ndarray] = []
+        self.size = self.sets = 0
 
-def _distinct_sets(batches: Batches, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The different non-empty sets of a partition."""
-    seen = set()
-    for batch in batches:
-        for _, shingles in shingle_sets(batch["text"], width):
-            if len(shingles) and (key := _signature(shingles)) not in seen:
-                seen.add(key)
-                yield key, shingles
+    def add(self, shingles: np.ndarray) -> None:
+        self.pending.append(shingles)
+        self.size += len(shingles)
+        self.sets += 1
+        if self.size > 4_000_000:
+            self.merge()
 
+    def merge(self) -> None:
+        found, where = np.unique(np.concatenate([self.keys, *self.pending]), return_inverse=True)
+        total = np.bincount(where, np.concatenate([self.counts, np.ones(self.size, np.int64)]), len(found))
+        self.keys, self.counts, self.pending, self.size = found, total.astype(np.int64), [], 0
 
-def _locally_common(width: int) -> Callable[[Batches], Batches]:
-    """Shingles with their counts where they reach the common share of a partition's sets."""
+
+def _sets_and_common(width: int) -> Callable[[Batches], Batches]:
+    """A row per document (doc_id, size, id of its set), and a row (null, count,
+    shingle) for each shingle with the common share of a partition's different sets."""
     def run(batches: Batches) -> Batches:
-        keys, counts, pending, size, sets = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, 0
-
-        def merge() -> None:
-            nonlocal keys, counts, pending, size
-            found, where = np.unique(np.concatenate([keys, *pending]), return_inverse=True)
-            total = np.bincount(where, np.concatenate([counts, np.ones(size, np.int64)]), len(found))
-            keys, counts, pending, size = found, total.astype(np.int64), [], 0
-
-        for _, shingles in _distinct_sets(batches, width):
-            pending.append(shingles)
-            size += len(shingles)
-            sets += 1
-            if size > 4_000_000:
-                merge()
-        merge()
-        common = counts >= max(2, sets / COMMON_SHARE)
-        yield _table(shingle=(keys[common].view(np.int64), pa.int64()), n=(counts[common], pa.int64()))
+        seen, counts = set(), _Counts()
+        for batch in batches:
+            sizes, keys = [], []
+            for _, shingles in shingle_sets(batch["text"], width):
+                sizes.append(len(shingles))
+                keys.append(_signature(shingles))
+                if len(shingles) and keys[-1] not in seen:
+                    seen.add(keys[-1])
+                    counts.add(shingles)
+            yield _table(doc_id=(batch["doc_id"], pa.int64()), common=([False] * len(keys), pa.bool_()),
+                         n=(sizes, pa.int64()), set_id=(keys, pa.int64()))
+        counts.merge()
+        common = counts.counts >= max(2, counts.sets / COMMON_SHARE)
+        yield _table(doc_id=([None] * int(common.sum()), pa.int64()), common=([True] * int(common.sum()), pa.bool_()),
+                     n=(counts.counts[common], pa.int64()), set_id=(counts.keys[common].view(np.int64), pa.int64()))
     return run
 
 
+def least_matches(n: int) -> int:
+    """Matches that every document of n shingles asks for at least."""
+    return 1 + n // 16
+
+
 def prefix_length(shingles: np.ndarray, meets: np.ndarray, percent: int) -> tuple[int, int]:
     """Prefix length and required matches k of a set.
 
@@ -98,13 +102,22 @@ def prefix_length(shingles: np.ndarray, meets: np.ndarray, percent: int) -> tupl
     n = len(shingles)
     least = n - (percent * n + 99) // 100
     met = np.concatenate(([0], np.cumsum(meets)))
-    options = [k for k in (1, 2, 4, 8, 16, 32, 64, 128) if least + k <= n]
+    base = least_matches(n)
+    options = [base * k for k in (1, 2, 4, 8) if least + base * k <= n] or [n - least]
     costs = [least + k + met[least + k] + n * met[least + k] / k for k in options]
     k = options[int(np.argmin(costs))]
     return least + k, k
 
 
 def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray) -> Callable[[Batches], Batches]:
+    def distinct_sets(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+        seen = set()
+        for batch in batches:
+            for _, shingles in shingle_sets(batch["text"], width):
+                if len(shingles) and (key := _signature(shingles)) not in seen:
+                    seen.add(key)
+                    yield key, shingles
+
     def run(batches: Batches) -> Batches:
         rows: list[tuple[np.ndarray, int, int, int]] = []
         size = 0
@@ -115,7 +128,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
             shingles = np.concatenate([np.zeros(0, np.uint64), *(r[0] for r in rows)])
             return _table(shingle=(shingles.view(np.int64), pa.int64()), set_id=column(1), n=column(2), k=column(3))
 
-        for key, shingles in _distinct_sets(batches, width):
+        for key, shingles in distinct_sets(batches):
             meets = np.zeros(len(shingles), np.int64)
             if len(common):
                 at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
@@ -142,59 +155,60 @@ def _full_sets(width: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _similar(percent: int) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x_shingles"], batch["y_shingles"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.sort(np.concatenate((x, y)))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch["x"], batch["y"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
+def _overlaps(batches: Batches) -> Batches:
+    for batch in batches:
+        shared, total = [], []
+        for x, y in zip(batch["x_shingles"], batch["y_shingles"]):
+            both = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)]))
+            shared.append(int((both[1:] == both[:-1]).sum()))
+            total.append(len(both) - shared[-1])
+        yield _table(x=(batch["x"], pa.int64()), y=(batch["y"], pa.int64()),
+                     shared=(shared, pa.int64()), total=(total, pa.int64()))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) of sets that are similar enough, as (a, b)."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (x, y) of sets with their Jaccard distance, and whether they link."""
     pairs = pairs.join(sets.toDF("x", "x_shingles"), "x").join(sets.toDF("y", "y_shingles"), "y")
-    return pairs.select("x", "y", "x_shingles", "y_shingles").mapInArrow(_similar(percent), "a long, b long")
+    pairs = pairs.select("x", "y", "x_shingles", "y_shingles").mapInArrow(_overlaps, "x long, y long, shared long, total long")
+    return stored(pairs.select("x", "y", (1 - F.col("shared") / F.col("total")).alias("distance"),
+                               (100 * F.col("shared") >= percent * F.col("total")).alias("linked")), "compared_sets")
 
 
 def _set_components(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (id, component) of linked sets, from the prefixes that share shingles."""
-    degree = index.groupBy("shingle").agg(F.count("*").alias("met"))
-    central = index.join(degree, "shingle").groupBy("set_id").agg((F.sum("met") / F.max("n")).alias("central"))
+    met = index.groupBy("shingle").agg(F.count("*").alias("met"))
+    central = index.join(met, "shingle").groupBy("set_id").agg((F.sum("met") / F.max("n")).alias("central"))
     index = stored(index.join(central, "set_id"), "ranked_prefixes")
-    links = labels = None
-    for step in range(PIVOT_ROUNDS + 1):
-        own = F.col("set_id") if labels is None else F.coalesce("component", "set_id")
-        placed = index if labels is None else index.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
-        placed = placed.withColumn("group", own)
-        apart = (placed.groupBy("shingle")
-                 .agg(F.min("group").alias("lo"), F.max("group").alias("hi"),
-                      F.max(F.struct("central", "set_id", "group")).alias("pivot"))
-                 .where("lo < hi"))
-        if step < PIVOT_ROUNDS:
-            met = (placed.join(apart, "shingle").where(F.col("group") != F.col("pivot.group"))
-                   .groupBy(F.col("set_id").alias("x"), F.col("pivot.set_id").alias("y"))
-                   .agg(F.count("*").alias("shared")))
-            pairs = met.groupBy("x").agg(F.max_by("y", F.struct("shared", "y")).alias("y"))
-        else:
-            sides = placed.join(apart.select("shingle"), "shingle").select("shingle", "set_id", "n", "k", "group")
-            other = sides.toDF("shingle", "y", "y_n", "y_k", "y_group")
-            pairs = (sides.join(other, "shingle")
-                     .where((F.col("group") < F.col("y_group"))
-                            & (100 * F.least("n", "y_n") >= percent * F.greatest("n", "y_n")))
-                     .groupBy(F.col("set_id").alias("x"), "y")
-                     .agg(F.count("*").alias("shared"), F.first(F.least("k", "y_k")).alias("k"))
-                     .where("shared >= k").select("x", "y"))
-        found = stored(_links(pairs, sets, percent), "set_links")
-        if found.isEmpty() and step < PIVOT_ROUNDS:
-            continue
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
-    return labels
+
+    # First each set meets one central set only.
+    pivots = index.groupBy("shingle").agg(F.max(F.struct("central", "set_id"))["set_id"].alias("pivot"))
+    met = index.join(pivots, "shingle").groupBy(F.col("set_id").alias("x"), F.col("pivot").alias("y")).agg(
+        F.count("*").alias("shared"))
+    nearest = met.groupBy("x").agg(F.max_by("y", F.struct("shared", "y")).alias("y"))
+    first = _compared(nearest, sets, percent)
+    links = first.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    components = connected_components(links).withColumnRenamed("id", "set_id")
+    placed = (index.drop("central").join(components, "set_id", "left")
+              .join(first.select(F.col("x").alias("set_id"), F.col("y").alias("pivot"), "distance"), "set_id")
+              .withColumn("component", F.coalesce("component", "set_id")))
+    placed = stored(placed, "placed_prefixes")
+
+    # Then all pairs that are still apart.  Jaccard distance obeys the triangle inequality, so two sets
+    # whose distances from the same third differ by more than the largest distance of a link do not link.
+    apart = (placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+             .where("lo < hi").select("shingle"))
+    x = placed.join(apart, "shingle")
+    y = x.select("shingle", *[F.col(c).alias(f"y_{c}") for c in ("set_id", "n", "k", "component", "pivot", "distance")])
+    too_far = (F.col("pivot") == F.col("y_pivot")) & (
+        F.abs(F.col("distance") - F.col("y_distance")) > 1 - percent / 100 + 1e-9)
+    pairs = (x.join(y, "shingle")
+             .where((F.col("component") < F.col("y_component")) & ~too_far
+                    & (100 * F.least("n", "y_n") >= percent * F.greatest("n", "y_n")))
+             .groupBy(F.col("set_id").alias("x"), F.col("y_set_id").alias("y"))
+             .agg(F.count("*").alias("shared"), F.first(F.least("k", "y_k")).alias("k"))
+             .where("shared >= k").select("x", "y"))
+    rest = _compared(pairs, sets, percent).where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    return connected_components(links.union(rest))
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -207,11 +221,12 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5
     other.  A null doc_id never names a component of other documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = stored(docs.mapInArrow(_set_ids(width), "doc_id long, n long, set_id long"), "document_sets")
+    found = stored(docs.mapInArrow(_sets_and_common(width), "doc_id long, common boolean, n long, set_id long"),
+                   "document_sets")
+    members = found.where("not common").drop("common")
     n_sets = members.where("n > 0").count()
-    common = (docs.select("text").mapInArrow(_locally_common(width), "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2.0, n_sets / COMMON_SHARE))
-              .toPandas())
+    common = (found.where("common").groupBy(F.col("set_id").alias("shingle")).agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= max(2.0, n_sets / COMMON_SHARE)).toPandas())
     order = np.argsort(common["shingle"].to_numpy(np.int64).view(np.uint64))
     tokens = common["shingle"].to_numpy(np.int64).view(np.uint64)[order]
     prefixes = docs.select("text").mapInArrow(
@@ -220,7 +235,11 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5
     shared = (prefixes.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
               .where("lo < hi").select("shingle"))
     index = stored(prefixes.join(shared, "shingle").distinct(), "shared_prefixes")
-    candidates = index.groupBy("set_id").agg(F.count("*").alias("found"), F.max("k").alias("k")).where("found >= 1")
+    # A partner has at least percent as many shingles, and so asks for at least this many matches.
+    enough = 1 + F.floor(F.ceil(F.max("n") * percent / 100) / 16)
+    candidates = stored(index.groupBy("set_id").agg(F.count("*").alias("found"), enough.alias("enough"))
+                        .where("found >= enough").select("set_id"), "candidate_ids")
+    index = index.join(candidates, "set_id", "left_semi")
     firsts = (members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
               .join(candidates, "set_id", "left_semi"))
     firsts = stored(firsts, "candidate_documents")
