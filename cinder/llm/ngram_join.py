@@ -10,9 +10,10 @@ shingles, and so would meet many documents, is lengthened in exchange for more
 required matches.
 
 Documents with equal sets are one set from the start.  For components it is
-enough to check pairs between different components, so a set is first compared
-with the most central set it shares shingles with; pairs that are still apart
-after that are all checked.  No link between components is lost, and large
+enough to check pairs between different components.  So a set is first compared
+with the most central set it shares shingles with, then with the centres of other
+components, and with their members only where its distance from the centre
+leaves a link possible.  No link between components is lost, and large
 groups of near copies never expand into all their pairs.
 """
 
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.llm.components import connected_components
@@ -93,6 +94,11 @@ def least_matches(n: int) -> int:
     return 1 + n // 16
 
 
+def enough(n: Column, percent: int) -> Column:
+    """Matches that any partner of a document of n shingles asks for at least: it has ``percent`` of them or more."""
+    return 1 + F.floor(F.ceil(n * percent / 100) / 16)
+
+
 def prefix_length(shingles: np.ndarray, meets: np.ndarray, percent: int) -> tuple[int, int]:
     """Prefix length and required matches k of a set.
 
@@ -119,14 +125,15 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
                     yield key, shingles
 
     def run(batches: Batches) -> Batches:
-        rows: list[tuple[np.ndarray, int, int, int]] = []
+        rows: list[tuple[np.ndarray, int, int, int, np.ndarray]] = []
         size = 0
 
         def out() -> pa.RecordBatch:
             each = [len(r[0]) for r in rows]
             column = lambda k: (np.repeat(np.array([r[k] for r in rows], np.int64), each), pa.int64())
             shingles = np.concatenate([np.zeros(0, np.uint64), *(r[0] for r in rows)])
-            return _table(shingle=(shingles.view(np.int64), pa.int64()), set_id=column(1), n=column(2), k=column(3))
+            return _table(shingle=(shingles.view(np.int64), pa.int64()), set_id=column(1), n=column(2), k=column(3),
+                          common=(np.concatenate([np.zeros(0, bool), *(r[4] for r in rows)]), pa.bool_()))
 
         for key, shingles in distinct_sets(batches):
             meets = np.zeros(len(shingles), np.int64)
@@ -137,7 +144,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
                 order = np.argsort(meets, kind="stable")
                 shingles, meets = shingles[order], meets[order]
             length, k = prefix_length(shingles, meets, percent)
-            rows.append((shingles[:length], key, len(shingles), k))
+            rows.append((shingles[:length], key, len(shingles), k, meets[:length] > 0))
             size += length
             if size > 200_000:
                 yield out()
@@ -147,11 +154,24 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
     return run
 
 
+def pack(shingles: np.ndarray) -> bytes:
+    """The low 40 bits of each shingle, enough to tell those of two documents apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    """Undo ``pack``, as far as it keeps the shingles."""
+    part = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    whole = np.zeros((len(part), 8), np.uint8)
+    whole[:, :5] = part
+    return whole.view("<u8").ravel()
+
+
 def _full_sets(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             yield _table(set_id=(batch["set_id"], pa.int64()),
-                         shingles=([s.tobytes() for _, s in shingle_sets(batch["text"], width)], pa.binary()))
+                         shingles=([pack(s) for _, s in shingle_sets(batch["text"], width)], pa.binary()))
     return run
 
 
@@ -159,7 +179,7 @@ def _overlaps(batches: Batches) -> Batches:
     for batch in batches:
         shared, total = [], []
         for x, y in zip(batch["x_shingles"], batch["y_shingles"]):
-            both = np.sort(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)]))
+            both = np.sort(np.concatenate((unpack(x), unpack(y))))
             shared.append(int((both[1:] == both[:-1]).sum()))
             total.append(len(both) - shared[-1])
         yield _table(x=(batch["x"], pa.int64()), y=(batch["y"], pa.int64()),
@@ -188,24 +208,42 @@ def _set_components(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
     first = _compared(nearest, sets, percent)
     links = first.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
     components = connected_components(links).withColumnRenamed("id", "set_id")
-    placed = (index.drop("central").join(components, "set_id", "left")
-              .join(first.select(F.col("x").alias("set_id"), F.col("y").alias("pivot"), "distance"), "set_id")
-              .withColumn("component", F.coalesce("component", "set_id")))
+    labels = connected_components(links)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("members"))
+    star = first.where("linked").select(F.col("x").alias("set_id"), F.col("y").alias("pivot"), "distance")
+    placed = (index.drop("central").join(labels.join(sizes, "component").withColumnRenamed("id", "set_id"), "set_id", "left")
+              .join(star, "set_id", "left")
+              .withColumn("group", F.struct(F.coalesce("members", F.lit(1)).alias("members"),
+                                            F.coalesce("component", "set_id").alias("component")))
+              .withColumn("pivot", F.coalesce("pivot", "set_id")).withColumn("distance", F.coalesce("distance", F.lit(0.0)))
+              .drop("members", "component"))
     placed = stored(placed, "placed_prefixes")
 
-    # Then all pairs that are still apart.  Jaccard distance obeys the triangle inequality, so two sets
-    # whose distances from the same third differ by more than the largest distance of a link do not link.
-    apart = (placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("shingle"))
-    x = placed.join(apart, "shingle")
-    y = x.select("shingle", *[F.col(c).alias(f"y_{c}") for c in ("set_id", "n", "k", "component", "pivot", "distance")])
-    too_far = (F.col("pivot") == F.col("y_pivot")) & (
-        F.abs(F.col("distance") - F.col("y_distance")) > 1 - percent / 100 + 1e-9)
-    pairs = (x.join(y, "shingle")
-             .where((F.col("component") < F.col("y_component")) & ~too_far
-                    & (100 * F.least("n", "y_n") >= percent * F.greatest("n", "y_n")))
-             .groupBy(F.col("set_id").alias("x"), F.col("y_set_id").alias("y"))
-             .agg(F.count("*").alias("shared"), F.first(F.least("k", "y_k")).alias("k"))
+    # Then each meets the central sets of larger components with which it shares enough shingles.
+    apart = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
+    placed = placed.join(apart.select("shingle"), "shingle")
+    stars = placed.select("shingle", F.col("pivot").alias("y"), F.col("group").alias("y_group")).distinct()
+    near = (placed.join(stars, "shingle").where(F.col("group") < F.col("y_group"))
+            .groupBy(F.col("set_id").alias("x"), "y").agg(F.count("*").alias("shared"), enough(F.max("n"), percent).alias("enough"))
+            .where("shared >= enough").select("x", "y"))
+    second = _compared(near, sets, percent)
+
+    # Jaccard distance obeys the triangle inequality: a set can only link with a member of a star if its
+    # distance from the centre is at most the member's plus the largest distance of a link.
+    widest = 1 - percent / 100 + 1e-9
+    links = links.union(second.where("linked").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    labels = connected_components(links)
+    open_pairs = second.where(~F.col("linked") & (F.col("distance") <= 2 * widest)).select("x", "y", "distance")
+    for side in ("x", "y"):
+        open_pairs = open_pairs.join(labels.toDF(side, f"{side}_component"), side, "left")
+    open_pairs = (open_pairs.where(F.coalesce("x_component", "x") != F.coalesce("y_component", "y"))
+                  .select("x", F.col("y").alias("pivot"), F.col("distance").alias("x_distance")))
+    x = placed.select("shingle", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("k").alias("x_k")).join(open_pairs, "x")
+    y = placed.where("set_id <> pivot").select("shingle", "pivot", F.col("set_id").alias("y"), "n", "k", "distance")
+    pairs = (x.join(y, ["shingle", "pivot"])
+             .where((F.col("x_distance") - F.col("distance") <= widest)
+                    & (100 * F.least("n", "x_n") >= percent * F.greatest("n", "x_n")))
+             .groupBy("x", "y").agg(F.count("*").alias("shared"), F.first(F.least("k", "x_k")).alias("k"))
              .where("shared >= k").select("x", "y"))
     rest = _compared(pairs, sets, percent).where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
     return connected_components(links.union(rest))
@@ -231,13 +269,13 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5
     tokens = common["shingle"].to_numpy(np.int64).view(np.uint64)[order]
     prefixes = docs.select("text").mapInArrow(
         _prefixes(width, percent, tokens, common["n"].to_numpy(np.int64)[order]),
-        "shingle long, set_id long, n long, k long")
-    shared = (prefixes.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
-              .where("lo < hi").select("shingle"))
-    index = stored(prefixes.join(shared, "shingle").distinct(), "shared_prefixes")
-    # A partner has at least percent as many shingles, and so asks for at least this many matches.
-    enough = 1 + F.floor(F.ceil(F.max("n") * percent / 100) / 16)
-    candidates = stored(index.groupBy("set_id").agg(F.count("*").alias("found"), enough.alias("enough"))
+        "shingle long, set_id long, n long, k long, common boolean")
+    # Common shingles are shared for sure; only the others, which few sets have, must meet to be found shared.
+    spread = F.when(F.col("common"), F.col("set_id")).otherwise(0)
+    holders = Window.partitionBy("shingle", spread)
+    index = stored(prefixes.withColumn("lo", F.min("set_id").over(holders)).withColumn("hi", F.max("set_id").over(holders))
+                   .where("common OR lo < hi").select("shingle", "set_id", "n", "k").distinct(), "shared_prefixes")
+    candidates = stored(index.groupBy("set_id").agg(F.count("*").alias("found"), enough(F.max("n"), percent).alias("enough"))
                         .where("found >= enough").select("set_id"), "candidate_ids")
     index = index.join(candidates, "set_id", "left_semi")
     firsts = (members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))

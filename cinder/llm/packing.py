@@ -46,7 +46,9 @@ class WordTokenizer:
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        """Ids of each text, made in parts because the tokenizer's own results take much memory."""
+        return [e.ids for i in range(0, len(texts), 5000)
+                for e in self.model.encode_batch_fast(texts[i: i + 5000], add_special_tokens=False)]
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         found = self._encode(texts)
@@ -61,23 +63,18 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
-        if len(self.keys) > self.cached_words:
-            self._clear()
-        blocks = []
-        new_keys, new_texts = [], []
-        for _, data, offsets in text_blocks(texts):
+        for _, data, offsets in text_blocks(texts, 1 << 21):
+            if len(self.keys) > self.cached_words:
+                self._clear()
             keys, rows, starts, ends = words(data, offsets, split_marks=True)
+            raw = data.tobytes()
             fresh, first = np.unique(keys, return_index=True)
             missing = ~np.isin(fresh, self.keys)
-            raw = data.tobytes()
-            new_keys.append(fresh[missing])
-            new_texts += [raw[a:b].decode() for a, b in zip(starts[first[missing]].tolist(), ends[first[missing]].tolist())]
-            special = any(s in raw for s in self.special)
-            blocks.append((keys, rows, raw if special else None, offsets))
-        fresh, first = np.unique(np.concatenate([np.zeros(0, np.uint64), *new_keys]), return_index=True)
-        if len(fresh):
-            self._learn(fresh, [new_texts[i] for i in first.tolist()])
-        for keys, rows, raw, offsets in blocks:
+            if missing.any():
+                spans = zip(starts[first[missing]].tolist(), ends[first[missing]].tolist())
+                self._learn(fresh[missing], [raw[a:b].decode() for a, b in spans])
+            if not any(s in raw for s in self.special):
+                raw = None
             where = np.searchsorted(self.keys, keys)
             sizes = self.sizes[where]
             ends = np.cumsum(sizes)
