@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cinder.llm.hashing import text_blocks, words
 from cinder.llm.storage import stored
@@ -33,10 +35,13 @@ class WordTokenizer:
     """Token ids of whole texts from a tokenizer that drops white space and ignores case.
 
     Such a tokenizer never joins words, so each distinct word is tokenized once
-    and texts are put together from the ids of their words."""
+    and texts are put together from the ids of their words.  Words of the letters
+    a to z alone need none of the tokenizer's steps before its merges."""
 
-    def __init__(self, file: str, cached_words: int = 2_000_000):
-        self.model = Tokenizer.from_file(file)
+    def __init__(self, content: bytes, cached_words: int = 1_000_000):
+        self.model = Tokenizer.from_buffer(content)
+        self.merges = Tokenizer(self.model.model)
+        self.merges.pre_tokenizer = ByteLevel(add_prefix_space=False, trim_offsets=False, use_regex=False)
         self.special = [t.content.encode() for t in self.model.get_added_tokens_decoder().values()]
         self.cached_words = cached_words
         self._clear()
@@ -45,10 +50,18 @@ class WordTokenizer:
         self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text, made in parts because the tokenizer's own results take much memory."""
-        return [e.ids for i in range(0, len(texts), 5000)
-                for e in self.model.encode_batch_fast(texts[i: i + 5000], add_special_tokens=False)]
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word, made in parts because the tokenizer's own results take much memory."""
+        found: list[list[int]] = [[]] * len(words)
+        plain = [w.isascii() and w.isalpha() for w in words]
+        for model, kind in ((self.merges, True), (self.model, False)):
+            places = [i for i, p in enumerate(plain) if p is kind]
+            for i in range(0, len(places), 5000):
+                part = places[i: i + 5000]
+                texts = [words[k].lower() if kind else words[k] for k in part]
+                for k, e in zip(part, model.encode_batch_fast(texts, add_special_tokens=False)):
+                    found[k] = e.ids
+        return found
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         found = self._encode(texts)
@@ -68,14 +81,17 @@ class WordTokenizer:
                 self._clear()
             keys, rows, starts, ends = words(data, offsets, split_marks=True)
             raw = data.tobytes()
-            fresh, first = np.unique(keys, return_index=True)
-            missing = ~np.isin(fresh, self.keys)
+            fresh, first, places = np.unique(keys, return_index=True, return_inverse=True)
+            where = np.searchsorted(self.keys, fresh)
+            missing = np.append(self.keys, np.uint64(0))[where] != fresh
+            missing |= where == len(self.keys)
             if missing.any():
                 spans = zip(starts[first[missing]].tolist(), ends[first[missing]].tolist())
                 self._learn(fresh[missing], [raw[a:b].decode() for a, b in spans])
+                where = np.searchsorted(self.keys, fresh)
+            where = where[places]
             if not any(s in raw for s in self.special):
                 raw = None
-            where = np.searchsorted(self.keys, keys)
             sizes = self.sizes[where]
             ends = np.cumsum(sizes)
             total = int(ends[-1]) if len(ends) else 0
@@ -83,19 +99,20 @@ class WordTokenizer:
             bounds = np.concatenate(([0], ends))[rows].tolist()
             for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                 if raw is not None and any(s in (text := raw[offsets[row]: offsets[row + 1]]) for s in self.special):
-                    yield np.array(self._encode([text.decode()])[0], np.uint32)
+                    yield np.array(self.model.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
                 else:
                     yield ids[a:b]
 
 
-def _pieces(name: str, tokenizer: bytes, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tempfile
+@lru_cache(maxsize=1)
+def _word_tokenizer(content: bytes) -> WordTokenizer:
+    """The tokenizer of this Python process, with the words that earlier tasks have met."""
+    return WordTokenizer(content)
+
 
-        with tempfile.NamedTemporaryFile(suffix=name) as file:
-            file.write(tokenizer)
-            file.flush()
-            encode = WordTokenizer(file.name)
+def _pieces(tokenizer: bytes, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _word_tokenizer(tokenizer)
         row = 0
         for batch in batches:
             out: list[list] = [[], [], [], [], []]
@@ -130,7 +147,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOK
     with open(tokenizer_file, "rb") as file:
         content = file.read()
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _pieces(os.path.basename(tokenizer_file), content, limit),
+        _pieces(content, limit),
         "doc_id long, row long, piece int, start long, ids binary")
 
 
