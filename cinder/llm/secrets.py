@@ -28,6 +28,8 @@ KINDS = ("assign", "access", "hex", "random")
 LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}+"
 #: Labelled samples of each class that the models are trained on, at most.
 SAMPLES = 20_000
+#: Pairs of characters that the frequency of the second character alone counts as.
+PRIOR = 8.0
 #: Mean log-likelihood ratio per character from which a string counts as random.
 LEAST_RATIO = 0.7
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
@@ -67,20 +69,22 @@ def _pairs(value: Column) -> Column:
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of neighbouring characters, random over ordinary.
 
-    ``samples`` has value (ASCII strings) and random (boolean).  Counts start at
-    one half; a pair whose first character neither class shows has ratio 0.
+    ``samples`` has value (ASCII strings) and random (boolean).  After a character
+    that a class has hardly shown, its model falls back on how often the class has
+    the next character at all.
     """
     pairs = samples.where(F.length("value") > 1).select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = [[0.0] * 16384, [0.0] * 16384]
     for row in pairs.groupBy("random", "pair").count().collect():  # at most 2 * 2**14 rows
         counts[row["random"]][row["pair"]] = row["count"]
-    ratios = [0.0] * 16384
-    for first in range(0, 16384, 128):
-        totals = [sum(c[first: first + 128]) + 32.0 for c in counts]
-        if sum(totals) > 64:
-            for pair in range(first, first + 128):
-                ratios[pair] = round(math.log((counts[1][pair] + 0.5) / totals[1] * totals[0] / (counts[0][pair] + 0.5)), 3)
-    return ratios
+
+    def logs(pair_counts: list[float]) -> list[float]:
+        alone = [sum(pair_counts[c::128]) + 0.5 for c in range(128)]
+        total = sum(alone)
+        after = [sum(pair_counts[c * 128: c * 128 + 128]) for c in range(128)]
+        return [math.log((n + PRIOR * alone[p % 128] / total) / (after[p // 128] + PRIOR)) for p, n in enumerate(pair_counts)]
+
+    return [round(r - o, 3) for o, r in zip(*map(logs, counts))]
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
