@@ -106,3 +106,26 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndar
                 yield first + row, mix(np.array([whole_text % (1 << 64)], np.uint64))
             else:
                 yield first + row, np.zeros(0, np.uint64)
+
+
+class KeyCounts:
+    """Counts of 64-bit keys, merged now and then; ``merge`` brings them up to date."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts, self.waiting, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.waiting.append(keys)
+        self.size += len(keys)
+        if self.size > 1_000_000:
+            self.merge()
+
+    def merge(self) -> KeyCounts:
+        fresh, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.waiting]), return_counts=True)
+        keys = np.concatenate((self.keys, fresh))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], np.concatenate((self.counts, n))[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
+        self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
+        self.waiting, self.size = [], 0
+        return self

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.llm.components import connected_components
-from cinder.llm.hashing import mix, shingle_sets
+from cinder.llm.hashing import KeyCounts, mix, shingle_sets
 from cinder.llm.storage import small_side, stored
 from cinder.session import read_table
 
@@ -46,32 +46,11 @@ def _table(**columns: tuple[object, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], names=list(columns))
 
 
-class _Counts:
-    """Running counts of the shingles of a partition's sets."""
-
-    def __init__(self) -> None:
-        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.pending: list[np.ndarray] = []
-        self.size = self.sets = 0
-
-    def add(self, shingles: np.ndarray) -> None:
-        self.pending.append(shingles)
-        self.size += len(shingles)
-        self.sets += 1
-        if self.size > 4_000_000:
-            self.merge()
-
-    def merge(self) -> None:
-        found, where = np.unique(np.concatenate([self.keys, *self.pending]), return_inverse=True)
-        total = np.bincount(where, np.concatenate([self.counts, np.ones(self.size, np.int64)]), len(found))
-        self.keys, self.counts, self.pending, self.size = found, total.astype(np.int64), [], 0
-
-
 def _sets_and_common(width: int) -> Callable[[Batches], Batches]:
     """A row per document (doc_id, size, id of its set), and a row (null, count,
     shingle) for each shingle with the common share of a partition's different sets."""
     def run(batches: Batches) -> Batches:
-        seen, counts = set(), _Counts()
+        seen, counts = set(), KeyCounts()
         for batch in batches:
             sizes, keys = [], []
             for _, shingles in shingle_sets(batch["text"], width):
@@ -83,7 +62,7 @@ def _sets_and_common(width: int) -> Callable[[Batches], Batches]:
             yield _table(doc_id=(batch["doc_id"], pa.int64()), common=([False] * len(keys), pa.bool_()),
                          n=(sizes, pa.int64()), set_id=(keys, pa.int64()))
         counts.merge()
-        common = counts.counts >= max(2, counts.sets / COMMON_SHARE)
+        common = counts.counts >= max(2, len(seen) / COMMON_SHARE)
         yield _table(doc_id=([None] * int(common.sum()), pa.int64()), common=([True] * int(common.sum()), pa.bool_()),
                      n=(counts.counts[common], pa.int64()), set_id=(counts.keys[common].view(np.int64), pa.int64()))
     return run
@@ -271,8 +250,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5
         _prefixes(width, percent, tokens, common["n"].to_numpy(np.int64)[order]),
         "shingle long, set_id long, n long, k long, common boolean")
     # Common shingles are shared for sure; only the others, which few sets have, must meet to be found shared.
-    spread = F.when(F.col("common"), F.col("set_id")).otherwise(0)
-    holders = Window.partitionBy("shingle", spread)
+    holders = Window.partitionBy("shingle", "spread")
+    prefixes = prefixes.withColumn("spread", F.when(F.col("common"), F.col("set_id")).otherwise(0))
     index = stored(prefixes.withColumn("lo", F.min("set_id").over(holders)).withColumn("hi", F.max("set_id").over(holders))
                    .where("common OR lo < hi").select("shingle", "set_id", "n", "k").distinct(), "shared_prefixes")
     candidates = stored(index.groupBy("set_id").agg(F.count("*").alias("found"), enough(F.max("n"), percent).alias("enough"))
