@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cinder.session import cut_lineage
+
 
 def range_bucket(order: Column, width: int) -> Column:
     """Range of a non-negative integer order key (e.g. an offset)."""
@@ -56,8 +58,9 @@ def dense_sequence(df: DataFrame, order: list[str], name: str = "seq",
     ranges, taken from a table with one row per range.
     """
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n_parts, *order)
-              .withColumn("__range", F.spark_partition_id()))
+    # Ranges are cut from a sample, so rows and range sizes must come from one stored cut.
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order)
+                         .withColumn("__range", F.spark_partition_id()))
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))

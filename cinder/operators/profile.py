@@ -218,10 +218,11 @@ def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
         df.select(*[F.col(c).cast("double").alias(c) for c in columns])).select("__v")
     matrix = Correlation.corr(vec, "__v", "pearson").collect()[0][0].toArray()
     spark = df.sparkSession
+    spread = df.agg(*[F.min(F.col(c).cast("double")) < F.max(F.col(c).cast("double")) for c in columns]).first()
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             r = float(matrix[i][j])
-            r = None if r != r else (1.0 if i == j else max(-1.0, min(1.0, r)))
+            r = None if r != r or not (spread[i] and spread[j]) else (1.0 if i == j else max(-1.0, min(1.0, r)))
             rows.append((a, b, r))
     return spark.createDataFrame(rows, "a string, b string, r double")

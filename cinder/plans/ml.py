@@ -251,9 +251,10 @@ def score_with_latest_run(spark: SparkSession, experiment: str, df: DataFrame) -
     if row is None:
         raise LookupError(f"experiment {experiment!r} has no run")
     model = PipelineModel.load(row)
-    filled = ML.fill_numeric(df, ML.FLOWER_FEATURES)
+    kept = df.select("*", *[F.col(c).alias(f"__{c}") for c in df.columns])
+    filled = ML.fill_numeric(kept, ML.FLOWER_FEATURES)
     features = VectorAssembler(inputCols=ML.FLOWER_FEATURES, outputCol="features").transform(
-        filled.select(*[F.col(c).alias(f"__{c}") for c in df.columns], *ML.FLOWER_FEATURES))
+        filled.select(*[f"__{c}" for c in df.columns], *ML.FLOWER_FEATURES))
     scored = model.transform(features)
     return scored.select(*[F.col(f"__{c}").alias(c) for c in df.columns], "predicted")
 
