@@ -1,6 +1,5 @@
 """Operators on documents, against brute force on small made-up rows."""
 
-import hashlib
 import math
 import os
 import random
