@@ -78,6 +78,13 @@ def enough(n: Column, percent: int) -> Column:
     return 1 + F.floor(F.ceil(n * percent / 100) / 16)
 
 
+def may_link(shared: Column, n: Column, rest: Column, other_n: Column, other_rest: Column, percent: int) -> Column:
+    """Whether two sets can still link when their prefixes have ``shared`` shingles in common.
+
+    Beyond the prefix that ends first in the common order, they share at most what that prefix left out (``rest``)."""
+    return (100 + percent) * (shared + F.greatest(rest, other_rest)) >= percent * (n + other_n)
+
+
 def prefix_length(shingles: np.ndarray, meets: np.ndarray, percent: int) -> tuple[int, int]:
     """Prefix length and required matches k of a set.
 
@@ -111,7 +118,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
             each = [len(r[0]) for r in rows]
             column = lambda k: (np.repeat(np.array([r[k] for r in rows], np.int64), each), pa.int64())
             shingles = np.concatenate([np.zeros(0, np.uint64), *(r[0] for r in rows)])
-            return _table(shingle=(shingles.view(np.int64), pa.int64()), set_id=column(1), n=column(2), k=column(3),
+            return _table(shingle=(shingles.view(np.int64), pa.int64()), set_id=column(1), n=column(2), rest=column(3),
                           common=(np.concatenate([np.zeros(0, bool), *(r[4] for r in rows)]), pa.bool_()))
 
         for key, shingles in distinct_sets(batches):
@@ -122,8 +129,8 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
             if meets.any():
                 order = np.argsort(meets, kind="stable")
                 shingles, meets = shingles[order], meets[order]
-            length, k = prefix_length(shingles, meets, percent)
-            rows.append((shingles[:length], key, len(shingles), k, meets[:length] > 0))
+            length, _ = prefix_length(shingles, meets, percent)
+            rows.append((shingles[:length], key, len(shingles), len(shingles) - length, meets[:length] > 0))
             size += length
             if size > 200_000:
                 yield out()
@@ -201,10 +208,15 @@ def _set_components(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
     # Then each meets the central sets of larger components with which it shares enough shingles.
     apart = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
     placed = placed.join(apart.select("shingle"), "shingle")
-    stars = placed.select("shingle", F.col("pivot").alias("y"), F.col("group").alias("y_group")).distinct()
+    stars = placed.groupBy("shingle", F.col("pivot").alias("y"), F.col("group").alias("y_group")).agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("rest").alias("most_rest"))
     near = (placed.join(stars, "shingle").where(F.col("group") < F.col("y_group"))
-            .groupBy(F.col("set_id").alias("x"), "y").agg(F.count("*").alias("shared"), enough(F.max("n"), percent).alias("enough"))
-            .where("shared >= enough").select("x", "y"))
+            .groupBy(F.col("set_id").alias("x"), "y").agg(
+                F.count("*").alias("shared"), F.max("n").alias("n"), F.max("rest").alias("rest"),
+                F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"), F.max("most_rest").alias("most_rest"))
+            .where((100 * F.col("most_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least_n"))
+                   & may_link(F.col("shared"), F.col("n"), F.col("rest"), F.col("least_n"), F.col("most_rest"), percent))
+            .select("x", "y"))
     second = _compared(near, sets, percent)
 
     # Jaccard distance obeys the triangle inequality: a set can only link with a member of a star if its
@@ -217,13 +229,14 @@ def _set_components(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
         open_pairs = open_pairs.join(labels.toDF(side, f"{side}_component"), side, "left")
     open_pairs = (open_pairs.where(F.coalesce("x_component", "x") != F.coalesce("y_component", "y"))
                   .select("x", F.col("y").alias("pivot"), F.col("distance").alias("x_distance")))
-    x = placed.select("shingle", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("k").alias("x_k")).join(open_pairs, "x")
-    y = placed.where("set_id <> pivot").select("shingle", "pivot", F.col("set_id").alias("y"), "n", "k", "distance")
+    x = placed.select("shingle", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("rest").alias("x_rest")).join(open_pairs, "x")
+    y = placed.where("set_id <> pivot").select("shingle", "pivot", F.col("set_id").alias("y"), "n", "rest", "distance")
     pairs = (x.join(y, ["shingle", "pivot"])
              .where((F.col("x_distance") - F.col("distance") <= widest)
                     & (100 * F.least("n", "x_n") >= percent * F.greatest("n", "x_n")))
-             .groupBy("x", "y").agg(F.count("*").alias("shared"), F.first(F.least("k", "x_k")).alias("k"))
-             .where("shared >= k").select("x", "y"))
+             .groupBy("x", "y", "n", "rest", "x_n", "x_rest").agg(F.count("*").alias("shared"))
+             .where(may_link(F.col("shared"), F.col("n"), F.col("rest"), F.col("x_n"), F.col("x_rest"), percent))
+             .select("x", "y"))
     rest = _compared(pairs, sets, percent).where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
     return connected_components(links.union(rest))
 
@@ -248,12 +261,12 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5
     tokens = common["shingle"].to_numpy(np.int64).view(np.uint64)[order]
     prefixes = docs.select("text").mapInArrow(
         _prefixes(width, percent, tokens, common["n"].to_numpy(np.int64)[order]),
-        "shingle long, set_id long, n long, k long, common boolean")
+        "shingle long, set_id long, n long, rest long, common boolean")
     # Common shingles are shared for sure; only the others, which few sets have, must meet to be found shared.
     holders = Window.partitionBy("shingle", "spread")
     prefixes = prefixes.withColumn("spread", F.when(F.col("common"), F.col("set_id")).otherwise(0))
     index = stored(prefixes.withColumn("lo", F.min("set_id").over(holders)).withColumn("hi", F.max("set_id").over(holders))
-                   .where("common OR lo < hi").select("shingle", "set_id", "n", "k").distinct(), "shared_prefixes")
+                   .where("common OR lo < hi").select("shingle", "set_id", "n", "rest").distinct(), "shared_prefixes")
     candidates = stored(index.groupBy("set_id").agg(F.count("*").alias("found"), enough(F.max("n"), percent).alias("enough"))
                         .where("found >= enough").select("set_id"), "candidate_ids")
     index = index.join(candidates, "set_id", "left_semi")
