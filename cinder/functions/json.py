@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def utf8_text(col: Column) -> Column:
     """Bytes as text, or NULL when they are NULL or not valid UTF-8."""
@@ -19,12 +21,18 @@ def utf8_text(col: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, surrounding white space
-    allowed; NULL text gives false."""
-    parsed = F.from_json(text, "map<string,string>")
+    allowed; NULL text gives false.
+
+    The parser stops after the first value, so the text is parsed as an array
+    element: alone it must make one element, and followed by an empty object
+    two.  Text that closes the array early cannot do both."""
+    def elements(after: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit(after)), "array<map<string,string>>", _STRICT)
+
+    alone = elements("]")
     return F.coalesce(
-        parsed.isNotNull()
-        & text.rlike(r"^[ \t\r\n]*\{")
-        & text.rlike(r"\}[ \t\r\n]*$"),
+        text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z")
+        & (F.size(alone) == 1) & alone[0].isNotNull() & (F.size(elements(",{}]")) == 2),
         F.lit(False),
     )
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 # Optional blanks, optional sign, digits with an optional fraction (a trailing
 # dot allowed) or a bare fraction, optional exponent, optional blanks.
-DECIMAL_PATTERN = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+DECIMAL_PATTERN = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 # Optional blanks, optional sign, digits, optional blanks.
-INTEGER_PATTERN = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+INTEGER_PATTERN = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 
 
 @dataclass(frozen=True)

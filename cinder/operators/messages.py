@@ -56,10 +56,11 @@ _PACKED = "columns array<string>, data array<array<double>>"
 
 def unpack_transactions(df: DataFrame, names: list[str] = TRANSACTION_FEATURES) -> DataFrame:
     """One row per element of ``data`` in a packed message, each number under
-    the name at its position in ``columns``; unparsable messages give none."""
+    the name at its position in ``columns``; messages that do not parse or
+    have no ``columns`` give none."""
     text = utf8_text(F.col("value"))
     packed = F.when(is_json_object(text), F.from_json(text, _PACKED))
-    rows = df.select("partition", "offset", packed.alias("m")).select(
+    rows = df.select("partition", "offset", packed.alias("m")).where("m.columns IS NOT NULL").select(
         "partition", "offset", F.col("m.columns").alias("cols"),
         F.posexplode("m.data").alias("row_index", "row"))
     return rows.select(

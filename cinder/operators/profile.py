@@ -172,7 +172,8 @@ _VALUE_RANGES = 256
 
 def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
     """ROC AUC of each column used alone as a score for a 0/1 label, ties
-    counting one half; rows where the column is missing are left out.
+    counting one half; rows where the column is missing are left out.  A column
+    without any value gets zero counts and a NULL area.
 
     The rows are reduced to (column, value) with positive and negative
     counts; the negatives below each value come from a running sum over the
@@ -193,12 +194,14 @@ def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
     ranged = counts.join(cuts, "column").withColumn(
         "__bucket", F.size(F.filter("__cuts", lambda c: c < F.col("value")))).drop("__cuts")
     scanned = running_before(ranged, ["column"], "__bucket", "value", {"neg": "neg_below"}, "sum")
-    return scanned.groupBy("column").agg(
+    found = scanned.groupBy("column").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))).alias("__wins"),
-    ).select("column", "positives", "negatives",
-             F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                    F.col("__wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
+        (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))).alias("__wins"))
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return every.join(found, "column", "left").fillna(0, ["positives", "negatives"]).select(
+        "column", "positives", "negatives",
+        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+               F.col("__wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
 
 
 def class_counts(df: DataFrame, column: str, names: dict) -> DataFrame:

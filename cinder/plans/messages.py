@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators import messages as M
-from cinder.session import read_table, run_path, stable_path
+from cinder.session import path_exists, read_table, run_path, stable_path
 from cinder.sources.messages import (RECORD_ID, distinct_records, publish_messages,
                                      read_message_log, stream_message_log)
 from cinder.streaming.batches import archive_new_records, handoff
@@ -22,8 +22,7 @@ def _log_path(folder: str) -> str:
 
 def _stream_log(spark: SparkSession, folder: str, topics: list[str] | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_message_log(spark, folder, topics, max_files_per_trigger,
-                              file_filter="messages.parquet")
+    return stream_message_log(spark, _log_path(folder), topics, max_files_per_trigger)
 
 
 def topic_records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
@@ -40,7 +39,7 @@ def sentence_message_decode(spark: SparkSession, folder: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, folder: str, on_bad: str = "quarantine") -> DataFrame:
     """Give every record of the JSON topics a status; 'bad' records go with
     their raw bytes to a quarantine table (or fail the job with
-    ``on_bad='fail'``)."""
+    ``on_bad='fail'``).  Records already in that table are not added again."""
     log = distinct_records(read_message_log(spark, _log_path(folder), JSON_TOPICS))
     status = M.payload_status(log)
     if on_bad == "fail":
@@ -50,8 +49,10 @@ def message_quarantine(spark: SparkSession, folder: str, on_bad: str = "quaranti
             raise ValueError(f"undecodable record {r['topic']}/{r['partition']}/{r['offset']}")
     else:
         quarantine = stable_path(spark, "tables", "message_quarantine")
-        (status.where(F.col("status") == "bad").drop("status")
-         .write.mode("append").partitionBy("topic").parquet(quarantine))
+        bad = status.where(F.col("status") == "bad").drop("status")
+        if path_exists(spark, quarantine):
+            bad = bad.join(spark.read.schema(bad.schema).parquet(quarantine), RECORD_ID, "left_anti")
+        (bad.write.mode("append").partitionBy("topic").parquet(quarantine))
     return status.select("topic", "partition", "offset", "status")
 
 

@@ -260,11 +260,6 @@ def score_with_latest_run(spark: SparkSession, experiment: str, df: DataFrame) -
 
 
 def flower_score_latest_run(spark: SparkSession, folder: str, experiment: str = EXPERIMENT) -> DataFrame:
-    """Score every flower with the newest run's model (a run is logged first
-    when the experiment is still empty)."""
-    flowers = read_table(spark, folder, "flowers")
-    try:
-        return score_with_latest_run(spark, experiment, flowers)
-    except LookupError:
-        flower_run_metrics_log(spark, folder, experiment)
-        return score_with_latest_run(spark, experiment, flowers)
+    """Score every flower with the newest run's model; fails when the
+    experiment has no run."""
+    return score_with_latest_run(spark, experiment, read_table(spark, folder, "flowers"))

@@ -32,18 +32,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def stream_message_log(spark: SparkSession, folder: str, topics: list[str] | None = None,
-                       max_files_per_trigger: int | None = None,
-                       file_filter: str | None = None) -> DataFrame:
-    """The exported message log read as a stream of new files in ``folder``
-    (optionally only files whose name matches ``file_filter``), with a
-    declared schema."""
+def stream_message_log(spark: SparkSession, path: str, topics: list[str] | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The exported message log, one Parquet file or a folder of them, read as a
+    stream with a declared schema; files added to the folder are read as they come."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(folder)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    df = reader.parquet(f"{parent}/{{{name}}}")  # a stream takes a plain path for a folder, a pattern for either
     if topics:
         df = df.where(F.col("topic").isin(topics))
     return df
@@ -65,15 +62,17 @@ def stream_kafka(spark: SparkSession, servers: str, topics: list[str],
 def stream_kinesis(spark: SparkSession, stream_name: str, region: str,
                    starting: str = "TRIM_HORIZON", options: dict[str, str] | None = None) -> DataFrame:
     """Read a Kinesis stream from the oldest retained record, renamed to the
-    message-log columns.  Needs a Kinesis connector on the classpath."""
+    message-log columns.  The partition is the shard's number; the offset stays
+    text, as sequence numbers have more digits than any numeric type.  Needs a
+    Kinesis connector on the classpath."""
     raw = (spark.readStream.format("kinesis")
            .option("streamName", stream_name).option("region", region)
            .option("initialPosition", starting)
            .options(**(options or {})).load())
     return raw.select(
         F.lit(stream_name).alias("topic"),
-        F.lit(0).alias("partition"),
-        F.col("sequenceNumber").cast("decimal(38,0)").cast("bigint").alias("offset"),
+        F.regexp_extract("shardId", r"([0-9]+)$", 1).cast("int").alias("partition"),
+        F.col("sequenceNumber").cast("string").alias("offset"),
         F.col("partitionKey").cast("binary").alias("key"),
         F.col("data").alias("value"),
         F.col("approximateArrivalTimestamp").alias("timestamp"),

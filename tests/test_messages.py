@@ -38,9 +38,34 @@ def test_counter_decoding_types(spark):
 
 
 def test_payload_status(spark):
-    values = [b' {"a": 1} ', None, b'{"a": 1', b"[1, 2]", b"\xff{}", b'"text"']
-    got = [r.status for r in payload_status(_values(spark, values)).orderBy("offset").collect()]
-    assert got == ["ok", "tombstone", "bad", "bad", "bad", "bad"]
+    good = [b' {"a": 1} ', b"{}", b'{"a": [{"b": "}]"}], "c": null}\n']
+    # Payloads made up for this test, each damaged in its own way.
+    bad = [b'{"a": 1', b"[1, 2]", b"\xff{}", b'"text"', b"", b'{"a":1} {"b":2}', b'{"a":1}}', b"{'a':1}",
+           b'{"a":NaN}', b'{"a":1},{"b":2}', b'{"a":1}] {}', b'{"a":1},{}] {}']
+    got = [r.status for r in payload_status(_values(spark, [None, *good, *bad])).orderBy("offset").collect()]
+    assert got == ["tombstone"] + ["ok"] * len(good) + ["bad"] * len(bad)
+
+
+def test_unpacking_needs_column_names(spark):
+    values = [b'{"data": [[1.5]]}', b'{"columns": ["V2"], "data": [[1.5], [2.5]]}', b'{"columns": ["V2"], "data": []}']
+    got = unpack_transactions(_values(spark, values), ["V1", "V2"]).collect()
+    assert sorted((r.offset, r.row_index, r.V1, r.V2) for r in got) == [(1, 0, None, 1.5), (1, 1, None, 2.5)]
+
+
+def test_streams_read_a_log_of_one_file_or_many(spark, sf0001):
+    folder = spark.conf.get("spark.checkpoint.dir") + "/log-in-parts"
+    log = spark.read.parquet(sf0001 + "/messages.parquet")
+    log.repartition(3).write.mode("overwrite").parquet(folder + "/messages.parquet")
+    for job in (messages.counter_stream_decode, messages.avro_sentence_decode):
+        one, many = (sorted(map(str, job(spark, f).collect())) for f in (sf0001, folder))
+        assert one == many and one
+
+
+def test_bad_records_are_quarantined_once(spark, sf0001):
+    bad = messages.message_quarantine(spark, sf0001).where("status = 'bad'").count()
+    messages.message_quarantine(spark, sf0001)
+    kept = spark.read.parquet(spark.conf.get("spark.checkpoint.dir") + "/tables/message_quarantine")
+    assert kept.count() == bad > 0
 
 
 def test_pack_then_unpack_returns_the_values(spark):

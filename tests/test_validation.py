@@ -52,6 +52,12 @@ def test_null_and_integer_rules(spark):
     assert rendered[0].line == '{row: 0, column: "dec1"}: "None" this field cannot be null'
 
 
+def test_line_breaks_are_not_part_of_a_number(spark):
+    df = _ledger(spark, [(0, "1\n", "8.", *["1"] * 5, "12\n", "1", "1")])
+    got = {(r.column, r.message) for r in validation_errors(df, ledger_rules(), "line_no").collect()}
+    assert got == {("dec1", "is not decimal"), ("country_id", "is not integer")}
+
+
 def test_clean_and_errors_partition_the_input(spark, sf001):
     errs = records.ledger_validation_errors(spark, sf001)
     clean = records.ledger_clean_rows(spark, sf001)
