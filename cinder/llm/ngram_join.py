@@ -231,12 +231,23 @@ def _set_components(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
                   .select("x", F.col("y").alias("pivot"), F.col("distance").alias("x_distance")))
     x = placed.select("shingle", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("rest").alias("x_rest")).join(open_pairs, "x")
     y = placed.where("set_id <> pivot").select("shingle", "pivot", F.col("set_id").alias("y"), "n", "rest", "distance")
+
+    # A set that must share t of the h shingles it has in common with a star's members has at least
+    # one of the h - t + 1 rarest in common with any partner, so only those meet.
+    held = y.groupBy("shingle", "pivot").agg(F.count("*").alias("held"), F.min("n").alias("least_n"),
+                                             F.max("rest").alias("most_rest"))
+    whole = Window.partitionBy("x", "pivot")
+    least_n = F.greatest(F.min("least_n").over(whole), F.col("x_n") * percent / 100)
+    most_rest = F.greatest(F.max("most_rest").over(whole), F.col("x_rest"))
+    x = (x.join(held, ["shingle", "pivot"])
+         .withColumn("must", F.greatest(F.ceil(percent * (F.col("x_n") + least_n) / (100 + percent) - 1e-6) - most_rest, F.lit(1)))
+         .withColumn("had", F.count("*").over(whole))
+         .withColumn("place", F.row_number().over(whole.orderBy("held", "shingle")))
+         .where("place <= had - must + 1").select("shingle", "pivot", "x", "x_n", "x_distance"))
     pairs = (x.join(y, ["shingle", "pivot"])
              .where((F.col("x_distance") - F.col("distance") <= widest)
                     & (100 * F.least("n", "x_n") >= percent * F.greatest("n", "x_n")))
-             .groupBy("x", "y", "n", "rest", "x_n", "x_rest").agg(F.count("*").alias("shared"))
-             .where(may_link(F.col("shared"), F.col("n"), F.col("rest"), F.col("x_n"), F.col("x_rest"), percent))
-             .select("x", "y"))
+             .select("x", "y").distinct())
     rest = _compared(pairs, sets, percent).where("linked").select(F.col("x").alias("a"), F.col("y").alias("b"))
     return connected_components(links.union(rest))
 
