@@ -58,15 +58,41 @@ def missing_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return _long_form(df.agg(*aggs), columns, ["null_count", "nan_count"])
 
 
+# Distinct values per range when the values of a column are scanned in order.
+_VALUE_RANGES = 256
+
+
+def _running_values(counts: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """Add running sums over all smaller values of a column to a table with one
+    row per (column, value).  The values are cut into ranges, so that no column
+    is scanned by a single task."""
+    cuts = counts.groupBy("column").agg(
+        F.percentile_approx("value", [i / _VALUE_RANGES for i in range(1, _VALUE_RANGES)],
+                            10_000).alias("__cuts"))
+    ranged = counts.join(cuts, "column").withColumn(
+        "__bucket", F.size(F.filter("__cuts", lambda c: c < F.col("value")))).drop("__cuts")
+    return running_before(ranged, ["column"], "__bucket", "value", sums, "sum")
+
+
+def _value_ranks(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Each column's distinct non-NULL values with their ``count``, the number
+    of rows ``below`` them and the column's number of values ``n``."""
+    rows = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), x.alias("value")) for c, x in values.items()])))
+    counts = (rows.where(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
+    totals = counts.groupBy("column").agg(F.sum("count").alias("n"))
+    return _running_values(counts, {"count": "below"}).join(totals, "column")
+
+
 def medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact lower medians of the non-missing values: the smallest v with at
     least half of the values <= v.  Returns one number per column (the fitted
-    state of an imputer)."""
-    prepared = df.select(*[present(df, c).alias(f"__m{i}") for i, c in enumerate(columns)])
-    row = prepared.agg(*[
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY __m{i})").alias(f"__m{i}")
-        for i in range(len(columns))]).collect()[0]
-    return {c: row[f"__m{i}"] for i, c in enumerate(columns)}
+    state of an imputer), None for a column without values."""
+    ranks = _value_ranks(df, {c: present(df, c) for c in columns})
+    middle = ranks.where((2 * F.col("below") < F.col("n")) & (F.col("n") <= 2 * (F.col("below") + F.col("count"))))
+    found = {r["column"]: r["value"] for r in middle.select("column", "value").collect()}
+    return {c: found.get(c) for c in columns}
 
 
 def impute(df: DataFrame, fills: dict[str, float | None], suffix: str = "_m") -> DataFrame:
@@ -158,16 +184,22 @@ def describe_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{i}__count"), F.avg(x).alias(f"{i}__mean"),
                  F.stddev_samp(x).alias(f"{i}__std"), F.min(x).alias(f"{i}__min"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{i}__q"),
                  F.max(x).alias(f"{i}__max")]
-    long = _long_form(df.agg(*aggs), columns, ["count", "mean", "std", "min", "q", "max"])
-    return long.select("column", "count", "mean", "std", "min",
-                       F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                       F.col("q")[2].alias("p75"), "max")
+    summary = _long_form(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
 
+    def value_at(rank: Column) -> Column:
+        held = (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))
+        return F.max(F.when(held, F.col("value")))
 
-# Distinct values per range when the values of a column are scanned in order.
-_VALUE_RANGES = 256
+    quartiles = []
+    for percent in (25, 50, 75):
+        place = (F.col("n") - 1) * (percent / 100)
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        quartiles.append(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(f"p{percent}"))
+    ranks = _value_ranks(df, {c: F.col(c).cast("double") for c in columns})
+    return (summary.join(ranks.groupBy("column").agg(*quartiles), "column", "left")
+            .select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
@@ -177,8 +209,7 @@ def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
 
     The rows are reduced to (column, value) with positive and negative
     counts; the negatives below each value come from a running sum over the
-    values in order, cut into value ranges so that no column is scanned by a
-    single task.
+    values in order.
     """
     rows = df.where(F.col(label).isin(0, 1)).select(
         F.col(label).cast("int").alias("__y"),
@@ -188,13 +219,7 @@ def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
               .groupBy("column", "value")
               .agg(F.count_if(F.col("__y") == 1).alias("pos"),
                    F.count_if(F.col("__y") == 0).alias("neg")))
-    cuts = counts.groupBy("column").agg(
-        F.percentile_approx("value", [i / _VALUE_RANGES for i in range(1, _VALUE_RANGES)],
-                            10_000).alias("__cuts"))
-    ranged = counts.join(cuts, "column").withColumn(
-        "__bucket", F.size(F.filter("__cuts", lambda c: c < F.col("value")))).drop("__cuts")
-    scanned = running_before(ranged, ["column"], "__bucket", "value", {"neg": "neg_below"}, "sum")
-    found = scanned.groupBy("column").agg(
+    found = _running_values(counts, {"neg": "neg_below"}).groupBy("column").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))).alias("__wins"))
     every = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators import graph as G
 from cinder.operators.neighbours import nearest_neighbours
-from cinder.session import read_table, run_path
+from cinder.session import cut_lineage, read_table, run_path
 
 PROJECTED_LABELS = ["Company", "Recipient"]
 
@@ -35,9 +35,8 @@ def donation_fastrp_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return emb.select(F.col("node").alias("party_id"), "embedding")
 
 
-def _similar_edges(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
-    emb = donation_fastrp_embeddings(spark, folder)
-    pairs = nearest_neighbours(emb, "party_id", "embedding", k)
+def _similar_edges(embeddings: DataFrame, k: int = 2) -> DataFrame:
+    pairs = nearest_neighbours(embeddings, "party_id", "embedding", k)
     return pairs.select(F.col("id").alias("src_id"), F.col("neighbour_id").alias("dst_id"),
                         F.lit("SIMILAR").alias("link_type"), "rank", F.col("score"))
 
@@ -46,9 +45,9 @@ def donation_similar_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Store each node's two most similar nodes as SIMILAR edges with a score
     and report the edges written and the nodes compared."""
     path = run_path(spark, "similar_edges")
-    _similar_edges(spark, folder).write.parquet(path)
+    emb = cut_lineage(donation_fastrp_embeddings(spark, folder))
+    _similar_edges(emb).write.parquet(path)
     written = spark.read.parquet(path)
-    emb = donation_fastrp_embeddings(spark, folder)
     compared = emb.where(F.exists("embedding", lambda x: x != 0)).count()
     edges_written = written.count()
     return spark.createDataFrame([(edges_written, compared)],
@@ -68,13 +67,13 @@ def company_similar_lookup(spark: SparkSession, folder: str,
     with name and number, leaving out the literal name 'None'."""
     parties = read_table(spark, folder, "parties")
     name = company_name or _default_company(parties)
-    similar = _similar_edges(spark, folder)
+    similar = _similar_edges(cut_lineage(donation_fastrp_embeddings(spark, folder)))
     src = parties.where((F.col("label") == "Company") & (F.col("name") == F.lit(name))).select(
         F.col("party_id").alias("src_id"), F.col("name").alias("company"))
     dst = parties.where((F.col("label") == "Company") & (F.col("name") != "None")).select(
         F.col("party_id").alias("dst_id"), F.col("name").alias("similar_company"),
         F.col("company_number").alias("similar_company_number"))
-    return (similar.join(F.broadcast(src), "src_id").join(dst, "dst_id")
+    return (similar.join(src, "src_id").join(dst, "dst_id")
             .select("company", "similar_company", "similar_company_number", "score"))
 
 
@@ -97,6 +96,32 @@ def company_controllers(spark: SparkSession, folder: str,
             .select("link_id", F.col("src_id").alias("person_id"), "person_name"))
 
 
+def donations_by_controller(spark: SparkSession, folder: str) -> DataFrame:
+    """What the companies each person controls gave to each recipient.
+
+    Donations are summed per company and recipient before they meet the
+    controllers, so a large donor is not repeated per donation.  A donation
+    counts in full for every controller of its company; a missing value counts 0."""
+    parties, links = read_table(spark, folder, "parties"), read_table(spark, folder, "links")
+
+    def between(link_type: str, source: str, target: str) -> DataFrame:
+        found = links.where(F.col("link_type") == link_type)
+        for end, label in (("src_id", source), ("dst_id", target)):
+            found = found.join(parties.where(F.col("label") == label).select(F.col("party_id").alias(end)), end, "left_semi")
+        return found
+
+    controls = between("HAS_CONTROL", "Person", "Company").select(
+        F.col("src_id").alias("person_id"), F.col("dst_id").alias("company_id")).distinct()
+    gifts = between("DONATED", "Company", "Recipient").groupBy(
+        F.col("src_id").alias("company_id"), F.col("dst_id").alias("recipient_id")).agg(
+        F.count(F.lit(1)).alias("donations"), F.sum(F.coalesce(F.nanvl("value", F.lit(0.0)), F.lit(0.0))).alias("total"))
+    found = controls.join(gifts, "company_id").groupBy("person_id", "recipient_id").agg(
+        F.count(F.lit(1)).alias("companies"), F.sum("donations").alias("donations"), F.sum("total").alias("total"))
+    for role in ("person", "recipient"):
+        found = found.join(parties.select(F.col("party_id").alias(f"{role}_id"), F.col("name").alias(f"{role}_name")), f"{role}_id")
+    return found.select("person_id", "person_name", "recipient_id", "recipient_name", "companies", "donations", "total")
+
+
 def embedding_nearest_neighbours(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """Each vector's k most similar other vectors by cosine, exactly."""
     pairs = nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id", "embedding", k)
@@ -133,6 +158,22 @@ SELECT (SELECT count(*) FROM n) AS node_count, (SELECT count(*) FROM e) AS relat
        (SELECT count(*) FROM e WHERE value IS NULL) AS null_weights
 """
 
+# Donations per controlling person and recipient.
+DONATIONS_BY_CONTROLLER_SQL = """
+WITH c AS (
+  SELECT DISTINCT p.party_id AS person_id, p.name AS person_name, l.dst_id AS company_id
+  FROM links l JOIN parties p ON p.party_id = l.src_id AND p.label = 'Person'
+  JOIN parties o ON o.party_id = l.dst_id AND o.label = 'Company'
+  WHERE l.link_type = 'HAS_CONTROL'
+)
+SELECT c.person_id, c.person_name, r.party_id AS recipient_id, r.name AS recipient_name,
+       count(DISTINCT c.company_id) AS companies, count(*) AS donations,
+       sum(CASE WHEN d.value IS NULL OR isnan(d.value) THEN 0 ELSE d.value END) AS total
+FROM c JOIN links d ON d.src_id = c.company_id AND d.link_type = 'DONATED'
+JOIN parties r ON r.party_id = d.dst_id AND r.label = 'Recipient'
+GROUP BY ALL
+"""
+
 # Exact top-2 cosine neighbours of every usable embedding.
 EMBEDDING_NEAREST_NEIGHBOURS_SQL = """
 WITH v AS (

@@ -97,6 +97,12 @@ def passenger_holdout_predictions(spark: SparkSession, folder: str, seed: int =
         "PassengerId", "Survival", "prediction")
 
 
+def passenger_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the survival model does on the held-out passengers."""
+    held_out = passenger_holdout_predictions(spark, folder).dropDuplicates(["PassengerId"])
+    return ML.confusion_metrics(held_out, "Survival")
+
+
 def fraud_model_path(spark: SparkSession) -> str:
     return stable_path(spark, "models", "card_fraud")
 
