@@ -21,6 +21,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+_EXACT_BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 # For ``split_marks``: 0 other bytes, 1 ASCII letters, 2 ASCII marks and digits but the apostrophe.
 _KIND = np.zeros(256, np.uint8)
 _KIND[33:127] = 2
@@ -46,6 +47,18 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of a byte array, equal for equal bytes."""
+
+    def __init__(self, data: np.ndarray):
+        power, self.inverse = _power_tables(len(data))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_EXACT_BYTE[data] * power[: len(data)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
 def text_blocks(texts: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks of about ``size`` bytes, whole rows each:
     (first row, bytes, row offsets).  Null texts are empty."""

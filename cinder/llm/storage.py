@@ -9,6 +9,8 @@ from cinder.session import run_path
 
 #: A table of ids is sent to every executor only up to this many rows (16 MB of 64-bit pairs).
 BROADCAST_ROWS = 1_000_000
+#: A key is hot if it has more than one in so many rows; there can't be more hot keys than that.
+HOT_SHARE = 1000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,3 +24,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small_side(ids: DataFrame, rows: int) -> DataFrame:
     """``ids`` marked for broadcasting if ``rows``, its counted size, allows it."""
     return F.broadcast(ids) if rows <= BROADCAST_ROWS else ids
+
+
+def with_counted(rows: DataFrame, table: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Inner join of ``rows``, ``total`` in number, with a table of distinct keys.
+
+    The table's column n says how many rows have a key.  Hot keys are sent to
+    the rows instead of gathering their rows in one task."""
+    hot = F.col("n") > max(1, total / HOT_SHARE)
+    few = F.broadcast(table.where(hot))
+    rest = rows.join(few.select(keys), keys, "left_anti").join(table.where(~hot), keys)
+    return rows.join(few, keys).unionByName(rest)
