@@ -10,9 +10,9 @@ Anchors whose short string occurs once are done, and so are those whose passages
 are all the same as elsewhere.  The suffixes of the others are range-partitioned
 by sampled splitters and sorted in their partition by multikey quicksort, once
 forwards and once backwards from the anchor.  A passage is repeated if another
-suffix has both its ranks.  Passages that may go on beyond the first or last suffix
-of a partition are also compared across partitions, by digest, so that many equal
-suffixes needn't be in one task.
+suffix has both its ranks.  Very many suffixes that start alike are spread over several
+partitions; passages that may go on beyond the first or last suffix of a partition
+are then also compared across partitions, by digest.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.hashing import SpanHashes, mix, text_blocks
-from cinder.llm.storage import small_side, stored, with_counted
+from cinder.llm.storage import in_small_batches, stored, with_counted
 from cinder.session import read_table
 
 #: Bytes of suffixes in a partition, and windows of a long text that are handled at once.
@@ -101,12 +101,12 @@ def _cut_texts(length: int) -> Callable[[Batches], Batches]:
             for n, (text, runs) in enumerate(zip(batch["text"], batch["runs"].to_pylist())):
                 data = text.as_buffer().to_pybytes()
                 owner += [n] * len(runs)
-                found += [(r["key"], r["lo"], r["anchor"], data[r["lo"]: r["anchor"]][::-1], data[r["anchor"]: r["hi"] + length])
+                found += [(r["key"], r["crowded"], r["lo"], r["anchor"], data[r["lo"]: r["anchor"]][::-1], data[r["anchor"]: r["hi"] + length])
                           for r in runs]
-            columns = [*zip(*found)] or [()] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            columns = [*zip(*found)] or [()] * 6
+            types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(owner, pa.int64())), *map(pa.array, columns, types)],
-                                             names=["row", "key", "lo", "anchor", "before", "suffix"])
+                                             names=["row", "key", "crowded", "lo", "anchor", "before", "suffix"])
     return run
 
 
@@ -173,6 +173,7 @@ def _repeated_in_partition(length: int) -> Callable[[Batches], Batches]:
         lo, anchor = np.asarray(column("lo")), np.asarray(column("anchor"))
         before, suffix = as_matrix(column("before"), length), as_matrix(column("suffix"), length)
         size = np.asarray(pa.compute.binary_length(column("suffix"))).astype(np.int64)
+        crowded = np.asarray(column("crowded").cast(pa.uint8())).astype(bool)
         least, most = length - size, anchor - lo  # how far passages start before the anchor
         order, common = multikey_sort(suffix)
         back_order, back_common = multikey_sort(before)
@@ -191,7 +192,7 @@ def _repeated_in_partition(length: int) -> Callable[[Batches], Batches]:
             twice = ~new
             twice[:-1] |= ~new[1:]
             repeated.append((rows[twice], back))
-            examples.append((rows[new & (outer[rows] >= length - back)], back))
+            examples.append((rows[new & crowded[rows] & (outer[rows] >= length - back)], back))
         row, back = (np.concatenate(x) for x in zip(*((r, np.full(len(r), b)) for r, b in repeated)))
         at = np.lexsort((-back, row))
         row, start = row[at], (anchor[row] - back)[at]
@@ -210,7 +211,7 @@ def _repeated_in_partition(length: int) -> Callable[[Batches], Batches]:
 
 def _texts_schema() -> pa.Schema:
     row = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
-    return pa.schema([("row", row), ("key", pa.int64()), ("lo", pa.int64()), ("anchor", pa.int64()),
+    return pa.schema([("row", row), ("key", pa.int64()), ("crowded", pa.bool_()), ("lo", pa.int64()), ("anchor", pa.int64()),
                       ("before", pa.binary()), ("suffix", pa.binary())])
 
 
@@ -248,20 +249,27 @@ def _without_passages(length: int) -> Callable[[Batches], Batches]:
 
 def repeated_passages(rows: DataFrame, length: int) -> DataFrame:
     """Starts (row, lo to hi) of passages that also start elsewhere, from texts (row, text)."""
-    anchors = stored(rows.mapInArrow(_anchors(length, PIECE), ANCHORS), "anchors")
+    anchors = stored(in_small_batches(rows).mapInArrow(_anchors(length, PIECE), ANCHORS), "anchors")
     keys = anchors.groupBy("key").agg(F.count("*").alias("n"), (F.min("passages") < F.max("passages")).alias("mixed"))
     shared = stored(with_counted(anchors, keys.where("n > 1"), ["key"], anchors.count()).drop("n"), "shared_anchors")
     kinds = stored(shared.groupBy("key", "passages").agg(
         F.count("*").alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("row", "lo", "anchor", "hi")).alias("at")), "anchor_kinds")
     same = with_counted(shared.drop("mixed"), kinds.where("n > 1").select("key", "passages", "n"), ["key", "passages"], shared.count())
 
-    wanted = kinds.where("mixed").select("at.row", F.struct("key", "at.lo", "at.anchor", "at.hi").alias("run"))
+    mixed = kinds.where("mixed").select("key", "at")
+    crowded = (mixed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PARTITION_BYTES // (8 * length))
+               .select("key", F.lit(True).alias("crowded")))
+    wanted = mixed.join(crowded, "key", "left").withColumn("crowded", F.col("crowded").isNotNull())
+    wanted = wanted.select("at.row", F.struct("key", "crowded", "at.lo", "at.anchor", "at.hi").alias("run"))
     wanted = stored(wanted.groupBy("row").agg(F.collect_list("run").alias("runs")), "wanted_suffixes")
-    texts = rows.join(small_side(wanted, 20 * wanted.count()), "row").select("row", "text", "runs")
-    schema = f"{ROW}, key long, lo long, anchor long, before binary, suffix binary"
+    texts = rows.join(wanted.hint("merge"), "row").select("row", "text", "runs")
+    schema = f"{ROW}, key long, crowded boolean, lo long, anchor long, before binary, suffix binary"
     suffixes = stored(texts.mapInArrow(_cut_texts(length), schema), "suffixes")
     parts = math.ceil(suffixes.count() * 2 * length / PARTITION_BYTES) or 1
-    found = stored(suffixes.repartitionByRange(parts, "suffix", "before", "row", "lo").mapInArrow(
+    # Suffixes that start alike stay together, unless there are too many.
+    start = F.substring("suffix", 1, _gram(length))
+    ranges = [start, *(F.when(F.col("crowded"), F.col(c)) for c in ("suffix", "before", "row", "lo"))]
+    found = stored(suffixes.repartitionByRange(parts, *ranges).mapInArrow(
         _repeated_in_partition(length), f"{ROW}, lo long, hi long, key long, digest long"), "sorted_suffixes")
     # At most one example of a passage comes from each partition.
     across = (found.where("digest IS NOT NULL").groupBy("key", "digest").agg(F.collect_list(F.struct("row", "lo", "hi")).alias("at"))
@@ -282,7 +290,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row"), "text")
     starts = repeated_passages(rows, length).groupBy("row").agg(F.collect_list(F.struct("lo", "hi")).alias("starts"))
-    joined = rows.join(stored(starts, "repeated_starts"), "row", "left").select("row.doc_id", "text", "starts")
+    joined = rows.join(stored(starts, "repeated_starts").hint("merge"), "row", "left").select("row.doc_id", "text", "starts")
     return joined.mapInArrow(_without_passages(length), "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 
