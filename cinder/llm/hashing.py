@@ -122,9 +122,13 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndar
 
 
 class KeyCounts:
-    """Counts of 64-bit keys, merged now and then; ``merge`` brings them up to date."""
+    """Counts of 64-bit keys, merged now and then; ``merge`` brings them up to date.
 
-    def __init__(self) -> None:
+    With ``most``, only about so many keys are kept, the most frequent ones; keys
+    that were left out for a time count too little."""
+
+    def __init__(self, most: int | None = None) -> None:
+        self.most = most
         self.keys, self.counts, self.waiting, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
     def add(self, keys: np.ndarray) -> None:
@@ -140,5 +144,9 @@ class KeyCounts:
         keys, counts = keys[order], np.concatenate((self.counts, n))[order]
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
         self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
+        if self.most and len(self.keys) > self.most:
+            least = np.partition(self.counts, -self.most)[-self.most]
+            keep = self.counts > least if least == 1 else self.counts >= least
+            self.keys, self.counts = self.keys[keep], self.counts[keep]
         self.waiting, self.size = [], 0
         return self

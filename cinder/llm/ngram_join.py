@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 
 from cinder.llm.components import connected_components
 from cinder.llm.hashing import KeyCounts, mix, shingle_sets
-from cinder.llm.storage import small_side, stored
+from cinder.llm.storage import in_small_batches, small_side, stored
 from cinder.session import read_table
 
 #: A shingle is common if one document in so many has it: the table of common
 #: shingles then has at most this many times the mean number of shingles of a document.
 COMMON_SHARE = 1000
+#: Shingles that a task counts at once, to find the common ones.
+COUNTED = 500_000
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -50,7 +52,7 @@ def _sets_and_common(width: int) -> Callable[[Batches], Batches]:
     """A row per document (doc_id, size, id of its set), and a row (null, count,
     shingle) for each shingle with the common share of a partition's different sets."""
     def run(batches: Batches) -> Batches:
-        seen, counts = set(), KeyCounts()
+        seen, counts = set(), KeyCounts(COUNTED)
         for batch in batches:
             sizes, keys = [], []
             for _, shingles in shingle_sets(batch["text"], width):
@@ -111,7 +113,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
                     yield key, shingles
 
     def run(batches: Batches) -> Batches:
-        rows: list[tuple[np.ndarray, int, int, int, np.ndarray]] = []
+        rows: list[tuple[np.ndarray, int, int, int, int, np.ndarray]] = []
         size = 0
 
         def out() -> pa.RecordBatch:
@@ -119,7 +121,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
             column = lambda k: (np.repeat(np.array([r[k] for r in rows], np.int64), each), pa.int64())
             shingles = np.concatenate([np.zeros(0, np.uint64), *(r[0] for r in rows)])
             return _table(shingle=(shingles.view(np.int64), pa.int64()), set_id=column(1), n=column(2), rest=column(3),
-                          common=(np.concatenate([np.zeros(0, bool), *(r[4] for r in rows)]), pa.bool_()))
+                          n_common=column(4), common=(np.concatenate([np.zeros(0, bool), *(r[5] for r in rows)]), pa.bool_()))
 
         for key, shingles in distinct_sets(batches):
             meets = np.zeros(len(shingles), np.int64)
@@ -130,7 +132,7 @@ def _prefixes(width: int, percent: int, common: np.ndarray, counts: np.ndarray)
                 order = np.argsort(meets, kind="stable")
                 shingles, meets = shingles[order], meets[order]
             length, _ = prefix_length(shingles, meets, percent)
-            rows.append((shingles[:length], key, len(shingles), len(shingles) - length, meets[:length] > 0))
+            rows.append((shingles[:length], key, len(shingles), len(shingles) - length, int((meets > 0).sum()), meets[:length] > 0))
             size += length
             if size > 200_000:
                 yield out()
@@ -180,6 +182,30 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                (100 * F.col("shared") >= percent * F.col("total")).alias("linked")), "compared_sets")
 
 
+def _linked_by_common(placed: DataFrame, percent: int) -> DataFrame:
+    """The common shingles of sets that could link with another set by common shingles alone.
+
+    Sets that share no rarer shingle have at most the common ones of either in
+    common.  Near copies of one text that are too far apart mostly fail this."""
+    common = placed.where("common")
+    room = F.floor((100 + percent) * F.col("n_common") / percent) - F.col("n")  # size of the largest partner
+    bounds = common.groupBy("shingle").agg(F.min("n").alias("smallest"), F.max(room).alias("most_room"))
+    return common.join(bounds, "shingle").where((F.col("smallest") <= room) & (F.col("n") <= F.col("most_room"))).drop("smallest", "most_room")
+
+
+def _near_stars(placed: DataFrame, percent: int) -> DataFrame:
+    """Sets (x) and centres of stars in larger components (y) with a member that shares enough shingles."""
+    stars = placed.groupBy("shingle", F.col("pivot").alias("y"), F.col("group").alias("y_group")).agg(
+        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("rest").alias("most_rest"))
+    return (placed.join(stars, "shingle").where(F.col("group") < F.col("y_group"))
+            .groupBy(F.col("set_id").alias("x"), "y").agg(
+                F.count("*").alias("shared"), F.max("n").alias("n"), F.max("rest").alias("rest"),
+                F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"), F.max("most_rest").alias("most_rest"))
+            .where((100 * F.col("most_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least_n"))
+                   & may_link(F.col("shared"), F.col("n"), F.col("rest"), F.col("least_n"), F.col("most_rest"), percent))
+            .select("x", "y"))
+
+
 def _set_components(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (id, component) of linked sets, from the prefixes that share shingles."""
     met = index.groupBy("shingle").agg(F.count("*").alias("met"))
@@ -208,15 +234,8 @@ def _set_components(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
     # Then each meets the central sets of larger components with which it shares enough shingles.
     apart = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
     placed = placed.join(apart.select("shingle"), "shingle")
-    stars = placed.groupBy("shingle", F.col("pivot").alias("y"), F.col("group").alias("y_group")).agg(
-        F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("rest").alias("most_rest"))
-    near = (placed.join(stars, "shingle").where(F.col("group") < F.col("y_group"))
-            .groupBy(F.col("set_id").alias("x"), "y").agg(
-                F.count("*").alias("shared"), F.max("n").alias("n"), F.max("rest").alias("rest"),
-                F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"), F.max("most_rest").alias("most_rest"))
-            .where((100 * F.col("most_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least_n"))
-                   & may_link(F.col("shared"), F.col("n"), F.col("rest"), F.col("least_n"), F.col("most_rest"), percent))
-            .select("x", "y"))
+    near = _near_stars(placed.where("NOT common").withColumn("rest", F.greatest("rest", "n_common")), percent).union(
+        _near_stars(_linked_by_common(placed, percent), percent)).distinct()
     second = _compared(near, sets, percent)
 
     # Jaccard distance obeys the triangle inequality: a set can only link with a member of a star if its
@@ -261,7 +280,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5
     have an empty set and link with nothing.  Repeated rows are copies of each
     other.  A null doc_id never names a component of other documents.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(docs.mapInArrow(_sets_and_common(width), "doc_id long, common boolean, n long, set_id long"),
                    "document_sets")
     members = found.where("not common").drop("common")
@@ -272,12 +291,12 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, width: int = 5
     tokens = common["shingle"].to_numpy(np.int64).view(np.uint64)[order]
     prefixes = docs.select("text").mapInArrow(
         _prefixes(width, percent, tokens, common["n"].to_numpy(np.int64)[order]),
-        "shingle long, set_id long, n long, rest long, common boolean")
+        "shingle long, set_id long, n long, rest long, n_common long, common boolean")
     # Common shingles are shared for sure; only the others, which few sets have, must meet to be found shared.
     holders = Window.partitionBy("shingle", "spread")
     prefixes = prefixes.withColumn("spread", F.when(F.col("common"), F.col("set_id")).otherwise(0))
     index = stored(prefixes.withColumn("lo", F.min("set_id").over(holders)).withColumn("hi", F.max("set_id").over(holders))
-                   .where("common OR lo < hi").select("shingle", "set_id", "n", "rest").distinct(), "shared_prefixes")
+                   .where("common OR lo < hi").select("shingle", "set_id", "n", "rest", "n_common", "common").distinct(), "shared_prefixes")
     candidates = stored(index.groupBy("set_id").agg(F.count("*").alias("found"), enough(F.max("n"), percent).alias("enough"))
                         .where("found >= enough").select("set_id"), "candidate_ids")
     index = index.join(candidates, "set_id", "left_semi")

@@ -13,6 +13,16 @@ BROADCAST_ROWS = 1_000_000
 HOT_SHARE = 1000
 
 
+#: Bytes of a batch that Spark hands to Python; batches of long texts would else take much memory on both sides.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after bounding the bytes of Arrow batches for the session."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table, which
     later steps read instead of computing it again and which outlives executors."""
@@ -30,8 +40,9 @@ def with_counted(rows: DataFrame, table: DataFrame, keys: list[str], total: int)
     """Inner join of ``rows``, ``total`` in number, with a table of distinct keys.
 
     The table's column n says how many rows have a key.  Hot keys are sent to
-    the rows instead of gathering their rows in one task."""
+    the rows instead of gathering their rows in one task; the others are joined
+    alike at every size."""
     hot = F.col("n") > max(1, total / HOT_SHARE)
     few = F.broadcast(table.where(hot))
-    rest = rows.join(few.select(keys), keys, "left_anti").join(table.where(~hot), keys)
+    rest = rows.join(few.select(keys), keys, "left_anti").join(table.where(~hot).hint("merge"), keys)
     return rows.join(few, keys).unionByName(rest)
