@@ -15,7 +15,7 @@ from cinder.llm.ngram_join import near_duplicate_components
 from cinder.llm.packing import packed_digests
 from cinder.llm.quality import quality_model, score_quality
 from cinder.llm.secrets import redact_secrets
-from cinder.llm.storage import small_side, stored
+from cinder.llm.storage import in_small_batches, small_side, stored
 from cinder.session import read_table
 
 
@@ -27,6 +27,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    docs = in_small_batches(docs)
     scores = score_quality(docs, quality_model(docs, read_table(spark, folder, "labels")))
     return _without(docs, scores.where("predicted = 0"))
 
@@ -51,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give the tokens of each document their places in training sequences."""
-    return packed_digests(docs)
+    return packed_digests(in_small_batches(docs))
 
 
 STAGES = [
