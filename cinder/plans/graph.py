@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators import graph as G
+from cinder.operators.components import connected_groups
 from cinder.operators.neighbours import nearest_neighbours
 from cinder.session import cut_lineage, read_table, run_path
 
@@ -96,6 +97,14 @@ def company_controllers(spark: SparkSession, folder: str,
             .select("link_id", F.col("src_id").alias("person_id"), "person_name"))
 
 
+def _links_between(parties: DataFrame, links: DataFrame, link_type: str, source: str, target: str) -> DataFrame:
+    """Links of a type from parties with one label to parties with another."""
+    found = links.where(F.col("link_type") == link_type)
+    for end, label in (("src_id", source), ("dst_id", target)):
+        found = found.join(parties.where(F.col("label") == label).select(F.col("party_id").alias(end)), end, "left_semi")
+    return found
+
+
 def donations_by_controller(spark: SparkSession, folder: str) -> DataFrame:
     """What the companies each person controls gave to each recipient.
 
@@ -103,16 +112,9 @@ def donations_by_controller(spark: SparkSession, folder: str) -> DataFrame:
     controllers, so a large donor is not repeated per donation.  A donation
     counts in full for every controller of its company; a missing value counts 0."""
     parties, links = read_table(spark, folder, "parties"), read_table(spark, folder, "links")
-
-    def between(link_type: str, source: str, target: str) -> DataFrame:
-        found = links.where(F.col("link_type") == link_type)
-        for end, label in (("src_id", source), ("dst_id", target)):
-            found = found.join(parties.where(F.col("label") == label).select(F.col("party_id").alias(end)), end, "left_semi")
-        return found
-
-    controls = between("HAS_CONTROL", "Person", "Company").select(
+    controls = _links_between(parties, links, "HAS_CONTROL", "Person", "Company").select(
         F.col("src_id").alias("person_id"), F.col("dst_id").alias("company_id")).distinct()
-    gifts = between("DONATED", "Company", "Recipient").groupBy(
+    gifts = _links_between(parties, links, "DONATED", "Company", "Recipient").groupBy(
         F.col("src_id").alias("company_id"), F.col("dst_id").alias("recipient_id")).agg(
         F.count(F.lit(1)).alias("donations"), F.sum(F.coalesce(F.nanvl("value", F.lit(0.0)), F.lit(0.0))).alias("total"))
     found = controls.join(gifts, "company_id").groupBy("person_id", "recipient_id").agg(
@@ -122,6 +124,37 @@ def donations_by_controller(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("person_id", "person_name", "recipient_id", "recipient_name", "companies", "donations", "total")
 
 
+def donation_control_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of companies with common controllers, directly or through other
+    companies, and what each group donated.
+
+    A company without a controller is a group by itself.  The group of every
+    company is kept as a table in the shared folder.  Donations are summed per
+    company first, so a large donor isn't repeated."""
+    parties, links = read_table(spark, folder, "parties"), read_table(spark, folder, "links")
+    controls = cut_lineage(_links_between(parties, links, "HAS_CONTROL", "Person", "Company")
+                           .select(F.col("src_id").alias("a"), F.col("dst_id").alias("b")).distinct())
+    roots = cut_lineage(connected_groups(controls))
+    companies = parties.where(F.col("label") == "Company").select(F.col("party_id").alias("company_id")).distinct()
+    placed = companies.join(roots.withColumnRenamed("node", "company_id"), "company_id", "left").select(
+        "company_id", F.coalesce("root", "company_id").alias("root"))
+    least = placed.groupBy("root").agg(F.min("company_id").alias("group_id"))
+    path = run_path(spark, "company_groups")
+    placed.join(least, "root").select("company_id", "group_id", "root").write.parquet(path)
+    groups = spark.read.parquet(path)
+
+    value = F.coalesce(F.nanvl("value", F.lit(0.0)), F.lit(0.0))
+    gifts = _links_between(parties, links, "DONATED", "Company", "Recipient").groupBy(F.col("src_id").alias("company_id")).agg(
+        F.count(F.lit(1)).alias("donations"), F.sum(value).alias("total"))
+    given = groups.join(gifts, "company_id", "left").groupBy("group_id", "root").agg(
+        F.count(F.lit(1)).alias("companies"), F.count("donations").alias("donors"),
+        F.coalesce(F.sum("donations"), F.lit(0)).alias("donations"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"))
+    people = (roots.join(controls.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+              .groupBy("root").agg(F.count(F.lit(1)).alias("people")))
+    return given.join(people, "root", "left").select(
+        "group_id", "companies", F.coalesce("people", F.lit(0)).alias("people"), "donors", "donations", "total")
+
+
 def embedding_nearest_neighbours(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """Each vector's k most similar other vectors by cosine, exactly."""
     pairs = nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id", "embedding", k)
