@@ -64,20 +64,24 @@ def feature_names(examples: DataFrame) -> list[str]:
 def standardize_running(examples: DataFrame, names: list[str]) -> DataFrame:
     """``(seq, feature, value, z)``: z uses the mean and population standard
     deviation of the feature over all earlier records (0 for the first record
-    and when the deviation is 0)."""
+    and when the deviation is 0).  Sums are taken over differences from the
+    first record, so equal values have a deviation of exactly 0."""
+    first = examples.where("seq = 1").select("x").first()
+    origin = {n: float((first["x"] or {}).get(n) or 0.0) if first else 0.0 for n in names}
     long = examples.select("seq", F.inline(F.array(*[
         F.struct(F.lit(n).alias("feature"),
-                 F.coalesce(F.col("x")[n], F.lit(0.0)).alias("value")) for n in names])))
+                 F.coalesce(F.col("x")[n], F.lit(0.0)).alias("value"),
+                 (F.coalesce(F.col("x")[n], F.lit(0.0)) - origin[n]).alias("__moved")) for n in names])))
     long = (long.withColumn("__bucket", F.floor(F.col("seq") / SEQ_RANGE).cast("long"))
-            .withColumn("__sq", F.col("value") * F.col("value"))
+            .withColumn("__sq", F.col("__moved") * F.col("__moved"))
             .withColumn("__one", F.lit(1)))
     scanned = running_before(long, ["feature"], "__bucket", "seq",
-                             {"value": "__s", "__sq": "__ss", "__one": "__n"}, "sum")
+                             {"__moved": "__s", "__sq": "__ss", "__one": "__n"}, "sum")
     n = F.col("__n")
     mean = F.try_divide(F.col("__s"), n)
     var = F.greatest(F.try_divide(F.col("__ss"), n) - mean * mean, F.lit(0.0))
     sd = F.sqrt(var)
-    z = F.when((n > 0) & (sd > 0), (F.col("value") - mean) / sd).otherwise(F.lit(0.0))
+    z = F.when((n > 0) & (sd > 0), (F.col("__moved") - mean) / sd).otherwise(F.lit(0.0))
     return scanned.select("seq", "feature", "value", z.alias("z"))
 
 
@@ -104,7 +108,7 @@ def learn_in_order(pdf: pd.DataFrame, names: list[str], state: dict,
         x = np.array([float(d.get(name) or 0.0) for name in names], dtype=float)
         sd = np.sqrt(m2 / n) if n > 0 else np.zeros(k)
         z = np.where(sd > 0, (x - mean) / np.where(sd > 0, sd, 1.0), 0.0)
-        p = 1.0 / (1.0 + math.exp(-(float(w @ z) + b)))
+        p = 0.5 * (1.0 + math.tanh(0.5 * (float(w @ z) + b)))  # the logistic function, without overflow
         pred = 1 if p > 0.5 else 0
         if y == 1:
             tp, fn = tp + (pred == 1), fn + (pred == 0)
