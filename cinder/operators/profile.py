@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
 from cinder.operators.prefix import running_before
+from cinder.session import cut_lineage
 
 
 def _is_fractional(df: DataFrame, name: str) -> bool:
@@ -65,11 +66,12 @@ _VALUE_RANGES = 256
 def _running_values(counts: DataFrame, sums: dict[str, str]) -> DataFrame:
     """Add running sums over all smaller values of a column to a table with one
     row per (column, value).  The values are cut into ranges, so that no column
-    is scanned by a single task."""
+    is scanned by a single task.  ``counts`` is read several times, so it should
+    be stored."""
     cuts = counts.groupBy("column").agg(
         F.percentile_approx("value", [i / _VALUE_RANGES for i in range(1, _VALUE_RANGES)],
                             10_000).alias("__cuts"))
-    ranged = counts.join(cuts, "column").withColumn(
+    ranged = counts.join(F.broadcast(cuts), "column").withColumn(
         "__bucket", F.size(F.filter("__cuts", lambda c: c < F.col("value")))).drop("__cuts")
     return running_before(ranged, ["column"], "__bucket", "value", sums, "sum")
 
@@ -79,10 +81,10 @@ def _value_ranks(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     of rows ``below`` them and the column's number of values ``n``."""
     rows = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), x.alias("value")) for c, x in values.items()])))
-    counts = (rows.where(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
+    counts = cut_lineage(rows.where(F.col("value").isNotNull())
+                         .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
     totals = counts.groupBy("column").agg(F.sum("count").alias("n"))
-    return _running_values(counts, {"count": "below"}).join(totals, "column")
+    return _running_values(counts, {"count": "below"}).join(F.broadcast(totals), "column")
 
 
 def medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
@@ -215,10 +217,10 @@ def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
         F.col(label).cast("int").alias("__y"),
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), present(df, c).alias("value"))
                            for c in columns])))
-    counts = (rows.where(F.col("value").isNotNull())
-              .groupBy("column", "value")
-              .agg(F.count_if(F.col("__y") == 1).alias("pos"),
-                   F.count_if(F.col("__y") == 0).alias("neg")))
+    counts = cut_lineage(rows.where(F.col("value").isNotNull())
+                         .groupBy("column", "value")
+                         .agg(F.count_if(F.col("__y") == 1).alias("pos"),
+                              F.count_if(F.col("__y") == 0).alias("neg")))
     found = _running_values(counts, {"neg": "neg_below"}).groupBy("column").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))).alias("__wins"))
@@ -229,6 +231,38 @@ def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
                F.col("__wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
 
 
+def distribution_distance(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """How far apart two tables' distributions of each column are.
+
+    ``distance`` is the greatest difference, over all numbers x, between the
+    shares of values <= x on the two sides (the two-sample Kolmogorov-Smirnov
+    statistic), exactly.  NULL and NaN are missing and only counted.  Without
+    values on either side it is NULL.
+    """
+    def long(df: DataFrame, side: str) -> DataFrame:
+        other = "right" if side == "left" else "left"
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("value")) for c in columns]))
+        ).select("column", "value", F.lit(1).alias(side), F.lit(0).alias(other))
+
+    rows = long(left, "left").unionByName(long(right, "right"))
+    counts = cut_lineage(rows.groupBy("column", "value").agg(F.sum("left").alias("left"), F.sum("right").alias("right")))
+    present_value = F.col("value").isNotNull()
+    summary = counts.groupBy("column").agg(*[
+        x for side in ("left", "right") for x in (
+            F.coalesce(F.sum(F.when(present_value, F.col(side))), F.lit(0)).alias(f"{side}_count"),
+            F.coalesce(F.sum(F.when(~present_value, F.col(side))), F.lit(0)).alias(f"{side}_missing"),
+            F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(F.when(present_value, F.col(side)))).alias(f"{side}_mean"))])
+    summary = cut_lineage(summary)
+    below = _running_values(counts.where(present_value), {"left": "left_below", "right": "right_below"})
+    shares = [F.try_divide(F.col(f"{s}_below") + F.col(s), F.col(f"{s}_count")) for s in ("left", "right")]
+    apart = (below.join(F.broadcast(summary.select("column", "left_count", "right_count")), "column")
+             .groupBy("column").agg(F.max(F.abs(shares[0] - shares[1])).alias("distance")))
+    every = left.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    found = every.join(summary, "column", "left").join(apart, "column", "left")
+    return found.fillna(0, [f"{s}_{c}" for s in ("left", "right") for c in ("count", "missing")])
+
+
 def class_counts(df: DataFrame, column: str, names: dict) -> DataFrame:
     """Rows per class with the class's display name (NULL when unnamed)."""
     name_map = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])

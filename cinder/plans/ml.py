@@ -15,7 +15,7 @@ from cinder.operators import profile as P
 from cinder.operators.messages import TRANSACTION_FEATURES, unpack_transactions
 from cinder.operators.tables import stratified_folds, uniform_draw
 from cinder.plans.drivers import CLASS_NAMES, driver_features
-from cinder.plans.messages import _stream_log
+from cinder.plans.messages import _stream_log, topic_records
 from cinder.session import path_exists, read_table, run_path, stable_path
 from cinder.sources.messages import distinct_records
 from cinder.streaming.runs import read_output, run_available
@@ -138,6 +138,16 @@ def transaction_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, out + "/data")
 
 
+def transaction_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of arriving transactions has drifted from the
+    payments that the fraud model was trained on, to tell when to train again."""
+    arriving = unpack_transactions(topic_records(spark, folder, "transactions"))
+    found = P.distribution_distance(read_table(spark, folder, "card_transactions"), arriving, TRANSACTION_FEATURES)
+    return found.select(F.col("column").alias("feature"), *[
+        F.col(f"{side}_{c}").alias(f"{name}_{c}") for side, name in (("left", "train"), ("right", "stream"))
+        for c in ("count", "missing", "mean")], F.col("distance").alias("drift"))
+
+
 GRID = [(reg, intercept, elastic) for reg in (0.1, 0.01) for intercept in (False, True)
         for elastic in (0.0, 0.5, 1.0)]
 
