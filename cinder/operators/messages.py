@@ -22,15 +22,30 @@ VALUE_SCHEMA_ID = 102
 OFFSET_RANGE = 1 << 16
 
 
-def decode_sentences(df: DataFrame) -> DataFrame:
-    """Key as UTF-8 text and the string field ``data`` of the JSON value."""
+def decode_sentences(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key as UTF-8 text and the string field ``data`` of the JSON value, after
+    the record id and the columns named in ``keep``."""
     text = utf8_text(F.col("value"))
     v = F.when(is_json_object(text), parse_variant(text))
-    return df.select("partition", "offset",
+    return df.select("partition", "offset", *keep,
                      F.col("key").cast("string").alias("key_text"),
                      string_field(v, "data").alias("data"))
 
 
+def response_strings(entries: DataFrame, position: int) -> DataFrame:
+    """The string at ``position`` (from 0) of each row of a table query's response.
+
+    ``entries`` has a JSON text ``value`` for each entry, ``{"row": {"columns":
+    [...]}}`` with values of mixed types.  Returns ``row_time``, the whole number at
+    position 0, and ``data``.  Entries that don't parse, have no row, too few
+    columns or anything but a string there give no row."""
+    v = parse_variant(F.col("value"))
+    at = lambda i: f"$.row.columns[{i}]"
+    kind = F.schema_of_variant(F.variant_get(v, at(position), "variant"))
+    return entries.where(kind == "STRING").select(
+        F.try_variant_get(v, at(0), "bigint").alias("row_time"), F.try_variant_get(v, at(position), "string").alias("data"))
+
+
 def decode_counters(df: DataFrame) -> DataFrame:
     """Typed ``message_type`` (a JSON string) and ``count`` (a JSON integer in
     int range); both NULL for a NULL or non-object value."""

@@ -41,6 +41,11 @@ def handoff(fn: Callable[[DataFrame, int], DataFrame], path: str) -> Callable[[D
     return handle
 
 
+def total_batches(spark: SparkSession, path: str, keys: list[str], sums: list[str]) -> DataFrame:
+    """Totals of what :func:`handoff` stored for all batches, one row per key."""
+    return spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def archive_new_records(key: list[str], path: str,
                         ranges: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A foreachBatch handler that appends each record once.
