@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinder.session import cut_lineage
 from cinder.streaming.batches import earlier_batches, write_batch
 
 EPOCH = dt.date(1970, 1, 1)
@@ -40,11 +41,19 @@ class Moments:
         return Moments(n, self.mean + apart * other.n / n, self.squares + other.squares + apart * apart * self.n * other.n / n,
                        min(self.least, other.least), max(self.most, other.most))
 
-    def scaled(self, value: Column) -> Column:
-        """``value`` in standard deviations from the mean; 0 if all values so far are equal."""
-        if not self.n or self.least == self.most or not self.squares > 0:
-            return F.lit(0.0)
-        return (value - F.lit(self.mean)) / F.lit(math.sqrt(self.squares / self.n))
+    def deviation(self) -> float:
+        """Population standard deviation; 0 if all values so far are equal."""
+        return math.sqrt(self.squares / self.n) if self.n and self.least < self.most else 0.0
+
+
+def _numbers(values: list[float]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<double>")
+
+
+def _scaled(x: Column, moments: list[Moments]) -> Column:
+    """Features in standard deviations from their means; 0 where there is no deviation."""
+    moved = F.zip_with(x, _numbers([m.mean for m in moments]), lambda value, mean: value - mean)
+    return F.zip_with(moved, _numbers([m.deviation() for m in moments]), lambda d, sd: F.when(sd > 0, d / sd).otherwise(F.lit(0.0)))
 
 
 @dataclass
@@ -61,12 +70,9 @@ class Model:
         found = json.loads(state)
         return Model(found["weights"], found["bias"], {k: Moments(**m) for k, m in found["moments"].items()}, found["outcomes"])
 
-    def probability(self, scaled: dict[str, Column]) -> Column:
-        margin = F.lit(self.bias)
-        for name, z in scaled.items():
-            if self.weights.get(name, 0.0):
-                margin = margin + F.lit(self.weights[name]) * z
-        return 1 / (1 + F.exp(-margin))
+    def probability(self, scaled: Column, names: list[str]) -> Column:
+        weighted = F.zip_with(scaled, _numbers([self.weights.get(n, 0.0) for n in names]), lambda z, w: z * w)
+        return 1 / (1 + F.exp(-(F.aggregate(weighted, F.lit(0.0), lambda a, b: a + b) + F.lit(self.bias))))
 
     def auc(self) -> float | None:
         true, false, positives, negatives = self.outcomes
@@ -76,7 +82,7 @@ class Model:
 def _day_moments(examples: DataFrame, names: list[str]) -> dict[dt.date, dict[str, Moments]]:
     found = examples.groupBy("day").agg(F.count(F.lit(1)).alias("n"), *[
         F.struct(F.avg(x), F.var_pop(x), F.min(x), F.max(x)).alias(f"f{i}")
-        for i, x in enumerate(F.col("x")[n] for n in names)])
+        for i, x in enumerate(F.col("x")[i] for i in range(len(names)))])
     return {row["day"]: {name: Moments(row["n"], row[f"f{i}"][0], row[f"f{i}"][1] * row["n"], row[f"f{i}"][2], row[f"f{i}"][3])
                          for i, name in enumerate(names)} for row in found.collect()}
 
@@ -97,18 +103,17 @@ def learn_by_day(examples: DataFrame, names: list[str], path: str, rate: float =
     stored = earlier_batches(spark, path, last)
     before = stored.orderBy(F.desc("day")).limit(1).collect() if stored is not None else []
     model = Model.read(before[0]["state"]) if before else Model()
-    filled = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*[F.coalesce(F.col("x")[n], F.lit(0.0)) for n in names]))
-    examples = examples.select("day", "y", (filled if names else F.col("x")).alias("x"))
     if before:
         examples = examples.where(F.col("day") > F.lit(before[0]["day"]))
+    values = F.array(*[F.coalesce(F.col("x")[n], F.lit(0.0)) for n in names]).cast("array<double>")
+    examples = cut_lineage(examples.select("day", "y", values.alias("x")))
     for day, added in sorted(_day_moments(examples, names).items()):
         moments = {n: model.moments.get(n, Moments()).merged(added[n]) for n in names}
-        old = {n: model.moments.get(n, Moments()).scaled(F.col("x")[n]) for n in names}
-        new = {n: moments[n].scaled(F.col("x")[n]) for n in names}
-        fraud, alarm = F.col("y") == 1, model.probability(old) > 0.5
-        rows = examples.where(F.col("day") == F.lit(day)).select(
-            fraud.alias("fraud"), alarm.alias("alarm"), (model.probability(new) - F.col("y")).alias("error"),
-            F.array(*new.values()).cast("array<double>").alias("z"))
+        earlier = [model.moments.get(n, Moments()) for n in names]
+        alarm = model.probability(_scaled(F.col("x"), earlier), names) > 0.5
+        rows = (examples.where(F.col("day") == F.lit(day)).withColumn("z", _scaled(F.col("x"), [moments[n] for n in names]))
+                .select((F.col("y") == 1).alias("fraud"), alarm.alias("alarm"), "z",
+                        (model.probability(F.col("z"), names) - F.col("y")).alias("error")))
         sums = rows.agg(F.count(F.lit(1)), F.count_if("fraud"), F.count_if(F.col("alarm") & F.col("fraud")),
                         F.count_if(F.col("alarm") & ~F.col("fraud")), F.avg("error"),
                         *[F.avg(F.col("error") * F.col("z")[i]) for i in range(len(names))]).first()
