@@ -61,7 +61,7 @@ def fastrp(nodes: DataFrame, edges: DataFrame, dim: int = 4, seed: int = 56,
     vec = nodes.select(F.col("party_id").alias("node"))
     vec = vec.select("node", *[_initial_component(seed, i).alias(c) for i, c in enumerate(comps)])
     w = edges.select(F.col("src_id").alias("a"), F.col("dst_id").alias("b"),
-                     F.coalesce(F.col("weight"), F.lit(0.0)).cast("double").alias("w"))
+                     F.coalesce(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("w"))
     if not directed:
         w = w.unionByName(w.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     w = cut_lineage(w.groupBy("a", "b").agg(F.sum("w").alias("w")))

@@ -1,6 +1,7 @@
 import random
 
 from cinder.operators.components import connected_groups
+from cinder.operators.graph import fastrp
 from cinder.plans import graph
 
 
@@ -40,3 +41,10 @@ def test_control_groups(spark, tmp_path):
     spark.createDataFrame(links, "src_id long, dst_id long, link_type string, value double").write.parquet(f"{tmp_path}/links.parquet")
     found = sorted(tuple(r) for r in graph.donation_control_groups(spark, str(tmp_path)).collect())
     assert found == [(10, 3, 2, 2, 3, 5.0), (13, 1, 0, 0, 0, 0.0)]
+
+
+def test_missing_weights_do_not_spread(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "party_id long")
+    edges = spark.createDataFrame([(1, 2, float("nan")), (2, 3, 5.0), (1, 3, None)], "src_id long, dst_id long, weight double")
+    found = fastrp(nodes, edges, dim=4, seed=56, iteration_weights=(0.8, 1.0))
+    assert all(x == x for r in found.collect() for x in r["embedding"])
