@@ -150,10 +150,14 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _number_of(kind: int) -> Column:
+    """How many known secrets are of a kind."""
+    return F.size(F.filter("known_secrets", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each text of the whole table ``documents``: counts by kind, a checksum and all spans."""
     found = secret_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("known_secrets", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{k}")
-              for n, k in enumerate(KINDS[:3])]
+    counts = [_number_of(n).alias(f"n_{k}") for n, k in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("known_secrets")), 256).alias("base_sha256"),
                         _joined(F.array_sort(F.concat("known_secrets", "random_strings"))).alias("spans"))

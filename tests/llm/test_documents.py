@@ -17,7 +17,7 @@ from cinder.llm.mixing import mix_copies, mixed_documents
 from cinder.llm.ngram_join import near_duplicate_components
 from cinder.llm.packing import WordTokenizer, best_two_fit, packed_digests
 from cinder.llm.quality import fit_rules, score_quality, text_statistics
-from cinder.llm.secrets import labelled_strings, redact_secrets, secret_spans, train_ratios
+from cinder.llm.secrets import document_secrets, labelled_strings, redact_secrets, secret_spans, train_ratios
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, set_id string, n long"
 
@@ -115,6 +115,15 @@ def test_secrets_match_plain_patterns(spark):
     assert redact_secrets(rows(spark, texts)).first()["text"] == "[SECRET]\" and [SECRET]"
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # Made-up credentials.
+    key, token = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
+    texts = [f"token={token} {token} {token}", f"{key} {key} password: abcdefg", "nothing", None]
+    rows(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["n_assign"], r["n_access"], r["n_hex"]) for r in found] == [(1, 0, 3), (1, 2, 0), (0, 0, 0), (0, 0, 0)]
+
+
 def test_markov_models_find_random_strings(spark):
     rng = random.Random(1)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
