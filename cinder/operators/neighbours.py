@@ -2,8 +2,8 @@
 
 Vectors are normalised and cut into B blocks.  Each pair of blocks (i, j) is
 one group: the vectors of block i are the queries and those of block j the
-candidates, and the group's task keeps the k best candidates of every query
-with one matrix product.  Every vector is copied B times (once as a query per
+candidates, and the group's task keeps the k best candidates of every query,
+comparing a few queries at a time with matrix products.  Every vector is copied B times (once as a query per
 candidate block and once as a candidate per query block), never once per
 pair of vectors; the per-block lists are then merged per vector.
 """
@@ -13,13 +13,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Vectors per block aimed for; the block count grows with the data.
-BLOCK_ROWS = 4096
+# Vectors per block at most, on average; the block count grows with the data.
+# Smaller tables are cut into up to SPREAD_BLOCKS blocks of at least SMALL_BLOCK
+# vectors, so that several tasks share them.
+BLOCK_ROWS, SMALL_BLOCK, SPREAD_BLOCKS = 32_768, 4096, 6
+# Similarities that a task holds at once (16 MB of doubles).
+HELD_SCORES = 1 << 21
 SCORE_DIGITS = 9
 
 
@@ -35,35 +39,40 @@ def usable_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
             .where(F.col("norm") > 0))
 
 
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's k best finite scores, ordered by rounded
+    score descending, then by the column's id."""
+    k, groups = min(k, len(ids)), 8 * k
+    width = len(ids) // groups
+    # The k-th best of the maxima of separate groups is no better than the k-th best score.
+    tops = scores[:, :groups * width].reshape(len(scores), groups, width).max(axis=2) if width > 1 else scores
+    least = np.partition(tops, -k, axis=1)[:, -k, None]
+    rows, columns = np.divmod(np.flatnonzero(scores >= least - 10.0 ** -SCORE_DIGITS), len(ids))
+    found = scores[rows, columns]
+    order = np.lexsort((ids[columns], -np.round(found, SCORE_DIGITS), rows))
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    order = order[(place < k) & np.isfinite(found[order])]
+    return rows[order], columns[order]
+
+
 def _block_top_k(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["side"] == 0]
-        c = pdf[pdf["side"] == 1]
-        empty = pd.DataFrame({"id": pd.Series([], dtype="int64"),
-                              "neighbour_id": pd.Series([], dtype="int64"),
-                              "score": pd.Series([], dtype="float64")})
-        if q.empty or c.empty:
-            return empty
-        qm = np.stack(q["vec"].map(np.asarray).to_numpy()) / q["norm"].to_numpy()[:, None]
-        cm = np.stack(c["vec"].map(np.asarray).to_numpy()) / c["norm"].to_numpy()[:, None]
-        sims = qm @ cm.T
-        qid = q["id"].to_numpy()
-        cid = c["id"].to_numpy()
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        take = min(k, len(cid))
-        rounded = np.round(sims, SCORE_DIGITS)
-        out_q, out_c, out_s = [], [], []
-        for row in range(len(qid)):
-            # order by rounded score descending, then neighbour id ascending
-            order = np.lexsort((cid, -rounded[row]))[:take]
-            for col in order:
-                if np.isfinite(sims[row, col]):
-                    out_q.append(qid[row])
-                    out_c.append(cid[col])
-                    out_s.append(float(sims[row, col]))
-        return pd.DataFrame({"id": np.asarray(out_q, dtype="int64"),
-                             "neighbour_id": np.asarray(out_c, dtype="int64"),
-                             "score": np.asarray(out_s, dtype="float64")})
+    def run(table: pa.Table) -> pa.Table:
+        ids, queries = table["id"].to_numpy(), table["side"].to_numpy() == 0
+        vectors = np.asarray(table["vec"].combine_chunks().flatten()).reshape(len(ids), -1)
+        vectors = vectors / table["norm"].to_numpy()[:, None]
+        usable = np.isfinite(vectors).all(axis=1)
+        asked, offered = np.flatnonzero(queries & usable), np.flatnonzero(~queries & usable)
+        candidates, candidate_ids = vectors[offered], ids[offered]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        step = max(1, HELD_SCORES // max(1, len(offered)))
+        for start in range(0, len(asked) if len(offered) else 0, step):
+            some = asked[start:start + step]
+            scores = vectors[some] @ candidates.T
+            if table["qb"][0] == table["cb"][0]:
+                scores[ids[some][:, None] == candidate_ids] = -np.inf
+            rows, columns = _best(scores, candidate_ids, k)
+            found.append((ids[some][rows], candidate_ids[columns], scores[rows, columns]))
+        return pa.table([np.concatenate(part) for part in zip(*found)], names=["id", "neighbour_id", "score"])
 
     return run
 
@@ -74,7 +83,7 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int) -> DataFram
     decimals go to the lower neighbour id."""
     vecs = usable_vectors(df, key, vector)
     n = vecs.count()
-    blocks = max(1, math.ceil(n / BLOCK_ROWS))
+    blocks = max(1, math.ceil(n / BLOCK_ROWS), min(SPREAD_BLOCKS, n // SMALL_BLOCK))
     vecs = vecs.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
     queries = vecs.select("id", "vec", "norm", "dim", F.col("block").alias("qb"),
@@ -82,7 +91,7 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int) -> DataFram
     cands = vecs.select("id", "vec", "norm", "dim", F.explode(others).alias("qb"),
                         F.col("block").alias("cb"), F.lit(1).alias("side"))
     pairs = queries.unionByName(cands)
-    partial = pairs.groupBy("qb", "cb", "dim").applyInPandas(
+    partial = pairs.groupBy("qb", "cb", "dim").applyInArrow(
         _block_top_k(k), "id long, neighbour_id long, score double")
     rank_w = Window.partitionBy("id").orderBy(F.round("score", SCORE_DIGITS).desc(), "neighbour_id")
     return (partial.withColumn("rank", F.row_number().over(rank_w))
