@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinder.llm.storage import stored
+from cinder.llm.storage import in_small_batches, stored
 from cinder.llm.vectors import matrix, usable_vectors
 from cinder.session import read_table
 
-SHARD_VECTORS, QUERY_BLOCK = 4096, 512
+#: A block of queries is about as large as a shard with its graph, so neither is copied much more often than the other.
+SHARD_VECTORS, QUERY_BLOCK = 4096, 8192
 #: Neighbours of a new node, and candidates kept while building and searching.
 DEGREE, BUILD_WIDTH, SEARCH_WIDTH = 12, 60, 120
 
@@ -172,15 +173,17 @@ def nearest_neighbours(embeddings: DataFrame, queries: str, count: int = 10) ->
     vec_id and score, the Euclidean distance in double precision; ties go to the
     smaller vec_id.  Unusable vectors (see ``usable_vectors``) take no part, so
     an empty table gives an empty result."""
-    vectors = usable_vectors(embeddings)
+    vectors = usable_vectors(in_small_batches(embeddings))
     index, shards = build_index(vectors, count + 1)
     asked = vectors.where(queries)
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    asked = (asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-             .select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-    found = asked.join(index, "shard").drop("shard").repartition(shards * blocks).mapInArrow(
-        _search(count), "query_id long, vec_id long, score double")
+    asked = (asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))
+    # Both sides are dealt by shard and block, so that each search is joined where it runs.
+    deal = lambda side, name, n: (side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+                                  .repartition(shards * blocks, "shard", "block"))
+    found = deal(asked, "shard", shards).join(deal(index, "block", blocks).hint("merge"), ["shard", "block"]).drop(
+        "shard", "block").mapInArrow(_search(count), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 
+from cinder.llm import hnsw
 from cinder.llm.chat import conversation_digests, format_conversations
 from cinder.llm.hnsw import nearest_neighbours
 from cinder.llm.ngram_trie import encode_rising, find_rising
@@ -34,6 +35,18 @@ def test_linked_vectors_match_brute_force(spark):
     assert (found.loc[9001:9005, "n_links"] == 0).all() and found.loc[9001:9005, "kept"].all() and len(found) == 605
 
 
+def test_every_query_meets_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(hnsw, "SHARD_VECTORS", 150)
+    monkeypatch.setattr(hnsw, "QUERY_BLOCK", 20)
+    rows = made_up_vectors()[130:430]
+    found = nearest_neighbours(table(spark, rows), "vec_id % 5 = 0", 3).toPandas()
+    assert len(found) == 60 * 3 and not found.duplicated(["query_id", "vec_id"]).any()
+    distances = np.sqrt(((rows[::5, None] - rows[None]) ** 2).sum(axis=2))
+    distances[np.arange(60), np.arange(0, 300, 5)] = np.inf
+    exact = np.sort(distances, axis=1)[:, :3].ravel()
+    assert np.isclose(found.sort_values(["query_id", "rank"])["score"], exact).mean() >= 0.9
+
+
 def test_nearest_vectors(spark):
     rows = made_up_vectors()
     found = nearest_neighbours(table(spark, rows), "vec_id % 100 = 0", 5).toPandas()
