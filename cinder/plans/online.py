@@ -20,10 +20,13 @@ def online_standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     return O.standardize_running(examples, O.feature_names(examples))
 
 
-def online_fraud_learning(spark: SparkSession, folder: str, chunk_rows: int = 2000) -> DataFrame:
+def online_fraud_learning(spark: SparkSession, folder: str, chunk_rows: int = 20_000) -> DataFrame:
     """Predict each labelled record, update the running ROC AUC, then learn
-    from its label, as an ordered stream; one JSON result line per record."""
-    parsed = O.labelled_parsed(topic_records(spark, folder, "labelled"))
+    from its label, as an ordered stream; one JSON result line per record.
+
+    The state is stored after every ``chunk_rows`` records, which does not
+    change the results."""
+    parsed = cut_lineage(O.labelled_parsed(topic_records(spark, folder, "labelled")))
     names = O.feature_names(parsed)
     base = run_path(spark, "online_fraud")
     stream = replay_in_order(parsed, O.ORDER, base + "/source", chunk_rows=chunk_rows)

@@ -151,7 +151,10 @@ def online_learning_handler(names: list[str], results: str, states: str, lines:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = _initial_state(len(names))
-        if path_exists(spark, states):
+        last = f"{states}/batch_id={batch_id - 1}"
+        if path_exists(spark, last):  # no need to look through all earlier versions
+            state = json.loads(spark.read.schema("state string").parquet(last).first()["state"])
+        elif path_exists(spark, states):
             prev = (spark.read.parquet(states).where(F.col("batch_id") < batch_id)
                     .orderBy(F.desc("batch_id")).limit(1).collect())
             if prev:
