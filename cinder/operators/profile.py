@@ -59,20 +59,15 @@ def missing_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return _long_form(df.agg(*aggs), columns, ["null_count", "nan_count"])
 
 
-# Distinct values per range when the values of a column are scanned in order.
-_VALUE_RANGES = 256
-
-
-def _running_values(counts: DataFrame, sums: dict[str, str]) -> DataFrame:
-    """Add running sums over all smaller values of a column to a table with one
-    row per (column, value).  The values are cut into ranges, so that no column
-    is scanned by a single task.  ``counts`` is read several times, so it should
-    be stored."""
-    cuts = counts.groupBy("column").agg(
-        F.percentile_approx("value", [i / _VALUE_RANGES for i in range(1, _VALUE_RANGES)],
-                            10_000).alias("__cuts"))
-    ranged = counts.join(F.broadcast(cuts), "column").withColumn(
-        "__bucket", F.size(F.filter("__cuts", lambda c: c < F.col("value")))).drop("__cuts")
+def _ranged(counts: DataFrame) -> DataFrame:
+    """Store a table with one row per (column, value), cut into ranges of values
+    of similar size (``__bucket``), so that no column is scanned by a single task."""
+    return cut_lineage(counts.repartitionByRange("column", "value").withColumn("__bucket", F.spark_partition_id()))
+
+
+def _running_values(ranged: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """Add running sums over all smaller values of a column to a table from
+    :func:`_ranged`."""
     return running_before(ranged, ["column"], "__bucket", "value", sums, "sum")
 
 
@@ -81,8 +76,8 @@ def _value_ranks(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     of rows ``below`` them and the column's number of values ``n``."""
     rows = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), x.alias("value")) for c, x in values.items()])))
-    counts = cut_lineage(rows.where(F.col("value").isNotNull())
-                         .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
+    counts = _ranged(rows.where(F.col("value").isNotNull())
+                     .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
     totals = counts.groupBy("column").agg(F.sum("count").alias("n"))
     return _running_values(counts, {"count": "below"}).join(F.broadcast(totals), "column")
 
@@ -217,10 +212,10 @@ def feature_auc(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
         F.col(label).cast("int").alias("__y"),
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), present(df, c).alias("value"))
                            for c in columns])))
-    counts = cut_lineage(rows.where(F.col("value").isNotNull())
-                         .groupBy("column", "value")
-                         .agg(F.count_if(F.col("__y") == 1).alias("pos"),
-                              F.count_if(F.col("__y") == 0).alias("neg")))
+    counts = _ranged(rows.where(F.col("value").isNotNull())
+                     .groupBy("column", "value")
+                     .agg(F.count_if(F.col("__y") == 1).alias("pos"),
+                          F.count_if(F.col("__y") == 0).alias("neg")))
     found = _running_values(counts, {"neg": "neg_below"}).groupBy("column").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))).alias("__wins"))
@@ -246,7 +241,7 @@ def distribution_distance(left: DataFrame, right: DataFrame, columns: list[str])
         ).select("column", "value", F.lit(1).alias(side), F.lit(0).alias(other))
 
     rows = long(left, "left").unionByName(long(right, "right"))
-    counts = cut_lineage(rows.groupBy("column", "value").agg(F.sum("left").alias("left"), F.sum("right").alias("right")))
+    counts = _ranged(rows.groupBy("column", "value").agg(F.sum("left").alias("left"), F.sum("right").alias("right")))
     present_value = F.col("value").isNotNull()
     summary = counts.groupBy("column").agg(*[
         x for side in ("left", "right") for x in (

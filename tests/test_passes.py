@@ -1,8 +1,25 @@
 """Work that must not be repeated: parsing a text, starting a task."""
 
+from pyspark.sql import functions as F
+
+from cinder.operators.messages import unpack_transactions
 from cinder.operators.models import fitting_rows
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_small_tables_are_fitted_in_few_tasks(spark):
     rows = fitting_rows(spark.range(0, 1000, 1, 64))
     assert rows.rdd.getNumPartitions() == 1 and rows.count() == 1000
+
+
+def test_arriving_transactions_are_parsed_once(spark):
+    # messages made up for this test
+    texts = ['{"columns": ["a", "b"], "data": [[1.0, 2.0], [3.0, 4.0]]}', '{"data": [[1.0]]}', '{"columns": ["b"]}', "{", None]
+    df = spark.createDataFrame([(0, i, None if t is None else t.encode()) for i, t in enumerate(texts)],
+                               "partition int, offset long, value binary")
+    found = unpack_transactions(df, ["b", "a"])
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 0, 2.0, 1.0), (0, 0, 1, 4.0, 3.0)]
+    assert _plan(found.where(F.col("a") > 0)).count("from_json") == 4  # three of them tell whether it is one object
