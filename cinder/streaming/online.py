@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,9 @@ from cinder.session import path_exists
 from cinder.streaming.batches import write_batch
 
 # Records per range of the record order in the running sums.
-SEQ_RANGE = 1 << 16
+SEQ_RANGE = 1 << 14
+# Features whose running sums are kept in one row.
+WIDE_FEATURES = 64
 LEARNING_RATE = 0.01
 
 
@@ -36,15 +39,13 @@ ORDER = ["timestamp", "partition", "offset"]
 def labelled_parsed(records: DataFrame) -> DataFrame:
     """Records whose value has ``x`` (a JSON object text of numbers) and ``y``
     '0' or '1', with ``x`` as a map of feature name to number."""
-    text = utf8_text(F.col("value"))
-    v = F.when(is_json_object(text), parse_variant(text))
-    x_text = string_field(v, "x")
-    y = string_field(v, "y")
-    parsed = records.select(
-        "timestamp", "partition", "offset",
-        F.when(is_json_object(x_text), F.from_json(x_text, "map<string,double>")).alias("x"),
-        F.when(y.isin("0", "1"), y.cast("int")).alias("y"))
-    return parsed.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    # One step at a time, so that every text is parsed once for all that is read from it.
+    steps = records.select(*ORDER, utf8_text(F.col("value")).alias("text"))
+    steps = steps.withColumn("v", F.when(is_json_object(F.col("text")), parse_variant(F.col("text"))))
+    steps = steps.select(*ORDER, string_field(F.col("v"), "x").alias("x_text"), string_field(F.col("v"), "y").alias("y"))
+    steps = steps.withColumn("x", F.when(is_json_object(F.col("x_text")), F.from_json("x_text", "map<string,double>")))
+    complete = F.col("x").isNotNull() & F.col("y").isin("0", "1")
+    return steps.select(*ORDER, F.inline(F.when(complete, F.array(F.struct("x", F.col("y").cast("int").alias("y"))))))
 
 
 def labelled_examples(records: DataFrame) -> DataFrame:
@@ -68,21 +69,31 @@ def standardize_running(examples: DataFrame, names: list[str]) -> DataFrame:
     first record, so equal values have a deviation of exactly 0."""
     first = examples.where("seq = 1").select("x").first()
     origin = {n: float((first["x"] or {}).get(n) or 0.0) if first else 0.0 for n in names}
-    long = examples.select("seq", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("feature"),
-                 F.coalesce(F.col("x")[n], F.lit(0.0)).alias("value"),
-                 (F.coalesce(F.col("x")[n], F.lit(0.0)) - origin[n]).alias("__moved")) for n in names])))
-    long = (long.withColumn("__bucket", F.floor(F.col("seq") / SEQ_RANGE).cast("long"))
-            .withColumn("__sq", F.col("__moved") * F.col("__moved"))
-            .withColumn("__one", F.lit(1)))
-    scanned = running_before(long, ["feature"], "__bucket", "seq",
-                             {"__moved": "__s", "__sq": "__ss", "__one": "__n"}, "sum")
+    parts = [_standardize_some(examples, names[i:i + WIDE_FEATURES], origin)
+             for i in range(0, len(names), WIDE_FEATURES)]
+    empty = examples.sparkSession.createDataFrame([], "seq long, feature string, value double, z double")
+    return reduce(DataFrame.unionByName, parts) if parts else empty
+
+
+def _standardize_some(examples: DataFrame, names: list[str], origin: dict[str, float]) -> DataFrame:
+    """The records are put in order once for all ``names``, with a column per
+    feature, and only the results have a row per feature."""
+    values = [F.coalesce(F.col("x")[n], F.lit(0.0)) for n in names]
+    wide = examples.select("seq", F.floor(F.col("seq") / SEQ_RANGE).cast("long").alias("__bucket"), F.lit(1).alias("__one"),
+                           *[v.alias(f"v{i}") for i, v in enumerate(values)],
+                           *[(v - origin[n]).alias(f"m{i}") for i, (n, v) in enumerate(zip(names, values))])
+    wide = wide.select("*", *[(F.col(f"m{i}") * F.col(f"m{i}")).alias(f"q{i}") for i in range(len(names))])
+    sums = {f"{c}{i}": f"{c}{i}_sum" for c in "mq" for i in range(len(names))}
+    scanned = running_before(wide, [], "__bucket", "seq", {**sums, "__one": "__n"}, "sum")
+    rows = scanned.select("seq", "__n", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(f"v{i}").alias("value"), F.col(f"m{i}").alias("__moved"),
+                 F.col(f"m{i}_sum").alias("__s"), F.col(f"q{i}_sum").alias("__ss")) for i, n in enumerate(names)])))
     n = F.col("__n")
     mean = F.try_divide(F.col("__s"), n)
     var = F.greatest(F.try_divide(F.col("__ss"), n) - mean * mean, F.lit(0.0))
     sd = F.sqrt(var)
     z = F.when((n > 0) & (sd > 0), (F.col("__moved") - mean) / sd).otherwise(F.lit(0.0))
-    return scanned.select("seq", "feature", "value", z.alias("z"))
+    return rows.select("seq", "feature", "value", z.alias("z"))
 
 
 def _initial_state(k: int) -> dict:
