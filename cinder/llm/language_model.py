@@ -1,10 +1,14 @@
 """Score texts with a word n-gram model that is learnt from the corpus.
 
-Every word's count is exact and stays in a distributed table.  Words and
-n-grams that make up at least a fixed share of the corpus also go into a trie
-(see ``ngram_trie``), whose size that share bounds; it is sent to all executors.
-A word's probability is (count + 1) / (all + different words + 1), refined by
-the trie where the words before it are frequent.
+The model counts every n-gram of up to three words exactly, however rare.  Texts
+are handled in blocks.  A block sends its different n-grams, split by hash, to
+where those of all blocks are added up, and gets their counts in the corpus back.
+From these it builds the part of the corpus's trie that its texts reach (see
+``ngram_trie``).  So no task holds more than a block or a split, and scores do not
+depend on how the table is partitioned.
+
+A word's probability is (count + 1) / (all + different words + 1), refined by the
+one and two words before it.
 """
 
 from __future__ import annotations
@@ -13,21 +17,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.llm.hashing import KeyCounts, mix, text_blocks, words
 from cinder.llm.ngram_trie import NgramTrie
 from cinder.llm.quality import held_out
-from cinder.llm.storage import stored
 from cinder.session import read_table
 
-#: Shares of all tokens from which a word, or an n-gram of two or three words, is in the trie:
-#: at most 500,000 words and as many n-grams of each length.
-FREQUENT = 2e-6
+#: Bytes of text in a block, and for each split of the n-grams.
+BLOCK_BYTES, SPLIT_BYTES = 4 << 20, 8 << 20
 #: Stands for the end of a text, which counts as a word.
 END = np.uint64(0xE4D)
+#: Bits of the hashes by which words, and n-grams of several words, are told apart.
+WORD_BITS, NGRAM_BITS = np.uint64(0xFFFFFFFFFFFFFF00), np.uint64(0xFFFFFFFFFFFF0000)
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -49,142 +53,159 @@ def _ngrams(tokens: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
-def _rows(order: int, keys: np.ndarray, counts: np.ndarray) -> Batches:
-    for i in range(0, len(keys), 200_000):
-        part = keys[i: i + 200_000].view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), order, np.int32)), pa.array(part),
-                                          pa.array(counts[i: i + 200_000])], names=["size", "ngram", "n"])
+def packed(values: np.ndarray) -> bytes:
+    """Small numbers in little space: all first bytes, then all second bytes and so on, compressed."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _joined(tokens: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
-    return mix(sum((tokens[ends - k] * np.uint64(2 * k + 3) for k in range(order)), np.uint64(order)))
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """Undo ``packed``."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _count_words(batches: Batches) -> Batches:
-    """Counts of all words, and of the n-grams that are frequent in this partition."""
-    sums = {1: KeyCounts(), 2: KeyCounts(), 3: KeyCounts()}
+def _different_words(batches: Batches) -> Batches:
+    """The different words of a partition, in 256 parts by hash, and how many words there are."""
+    counts = KeyCounts()
     for batch in batches:
         for _, data, offsets in text_blocks(batch["text"]):
-            tokens, at = _tokens(data, offsets)
-            sums[1].add(tokens)
-            for order in (2, 3):
-                sums[order].add(_joined(tokens, _ngrams(tokens, at, order), order))
-    total = int(sums[1].merge().counts.sum())
-    yield from _rows(1, sums[1].keys, sums[1].counts)
-    for order in (2, 3):
-        frequent = sums[order].merge().counts >= max(2, FREQUENT * total)
-        yield from _rows(order, sums[order].keys[frequent], sums[order].counts[frequent])
-
-
-def _count_frequent(shared: object) -> Callable[[Batches], Batches]:
-    """Exact counts of candidate n-grams, as numbers of their words."""
-    def run(batches: Batches) -> Batches:
-        vocabulary, candidates = shared.value
-        sums = {2: KeyCounts(), 3: KeyCounts()}
-        find = lambda table, keys: np.minimum(np.searchsorted(table, keys), len(table) - 1)
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch["text"]):
-                tokens, at = _tokens(data, offsets)
-                number = find(vocabulary, tokens)
-                known = vocabulary[number] == tokens
-                for order in (2, 3):
-                    ends = _ngrams(tokens, at, order)
-                    for k in range(order):
-                        ends = ends[known[ends - k]]
-                    if len(candidates[order]) and len(ends):
-                        joined = _joined(tokens, ends, order)
-                        ends = ends[candidates[order][find(candidates[order], joined)] == joined]
-                        key = sum(number[ends - k].astype(np.uint64) << np.uint64(20 * k) for k in range(order))
-                        sums[order].add(key)
-        for order in (2, 3):
-            yield from _rows(order, sums[order].merge().keys, sums[order].counts)
-    return run
+            counts.add(_tokens(data, offsets)[0])
+    keys, total = counts.merge().keys, int(counts.counts.sum())
+    edges = np.searchsorted(keys >> np.uint64(56), np.arange(257))
+    parts = [packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(edges, edges[1:])]
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256, dtype=np.int32)), pa.array(parts, pa.binary()),
+                                      pa.array([total] + [0] * 255, pa.int64())], names=["part", "words", "total"])
+
+
+def _count_different(parts: pa.Table) -> pa.Table:
+    found = np.zeros(0, np.uint64)
+    for steps in parts["words"]:
+        found = np.union1d(found, np.cumsum(unpacked(steps.as_py(), np.uint64)))
+    return pa.table({"total": [pc.sum(parts["total"]).as_py()], "different": [len(found)]})
 
 
 class LanguageModel:
-    """Exact word counts (``words``: ngram, n), their totals, and the trie of frequent n-grams."""
+    """The texts to learn from, and how many words, and different ones, they have."""
 
     def __init__(self, texts: DataFrame):
         """Learn from all ``texts`` (text; null is empty)."""
-        texts = texts.select("text")
-        spark, schema = texts.sparkSession, "size int, ngram long, n long"
-        counts = stored(texts.mapInArrow(_count_words, schema).groupBy("size", "ngram").agg(F.sum("n").alias("n")), "ngram_counts")
-        self.words = counts.where("size = 1").select("ngram", "n")
-        total, self.different = self.words.agg(F.sum("n"), F.count("*")).first()
-        self.total = total or 0
+        self.texts = texts.select("text")
+        parts = self.texts.mapInArrow(_different_words, "part int, words binary, total long")
+        counts = parts.groupBy("part").applyInArrow(_count_different, "total long, different long")
+        self.total, self.different = (n or 0 for n in counts.agg(F.sum("total"), F.sum("different")).first())
         self.log_all = float(np.log10(self.total + self.different + 1))
-        frequent = counts.where((F.col("size") > 1) | (F.col("n") >= FREQUENT * self.total)).where(
-            F.col("n") >= FREQUENT / 2 * self.total).toPandas()
-        table = {k: frequent[frequent["size"] == k].sort_values("ngram") for k in (1, 2, 3)}
-        sort = lambda keys: np.sort(keys.to_numpy(np.int64).view(np.uint64))
-        vocabulary = sort(table[1]["ngram"])
-        order = np.argsort(table[1]["ngram"].to_numpy(np.int64).view(np.uint64))
-        self.counts = table[1]["n"].to_numpy(np.int64)[order]
-        found = {2: (np.zeros((0, 2), np.int64), np.zeros(0, np.int64)), 3: (np.zeros((0, 3), np.int64), np.zeros(0, np.int64))}
-        if len(vocabulary):
-            shared = spark.sparkContext.broadcast((vocabulary, {k: sort(table[k]["ngram"]) for k in (2, 3)}))
-            exact = (texts.mapInArrow(_count_frequent(shared), schema).groupBy("size", "ngram").agg(F.sum("n").alias("n"))
-                     .where(F.col("n") >= FREQUENT * self.total).toPandas())
-            for k in (2, 3):
-                rows = exact[exact["size"] == k]
-                keys = rows["ngram"].to_numpy(np.int64)
-                parts = [keys >> 20 * i & (1 << 20) - 1 for i in reversed(range(k))]
-                found[k] = np.stack(parts, axis=1), rows["n"].to_numpy(np.int64)
-        one = np.log10(self.counts + 1) - self.log_all
-        self.trie = NgramTrie(vocabulary, self.counts, one, found[2], found[3])
-
-
-def _score(shared: object) -> Callable[[Batches], Batches]:
-    """A row per text with what the frequent words give, and a row for each of its other words."""
-    def run(batches: Batches) -> Batches:
-        trie, counts = shared.value
-        trie, logs = trie.mapped(), np.log10(np.append(counts, 0) + 1.0)
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            ids = batch["doc_id"].to_pylist()
-            for first, data, offsets in text_blocks(batch["text"]):
-                tokens, at = _tokens(data, offsets)
-                number, texts = trie.numbers(tokens), len(at) - 1
-                totals = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[at])
-                gain, known, log = totals(trie.gains(number, at)), totals(number >= 0), totals(logs[number])
-                rare = np.flatnonzero(number < 0)
-                owner = row + np.repeat(np.arange(texts), np.diff(at))[rare]
-                empty = pa.nulls(len(rare), pa.float64())
-                nothing = pa.nulls(len(rare), pa.int64())
-                keys = np.concatenate((mix(np.arange(row, row + texts).astype(np.uint64)), tokens[rare])).view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate((row + np.arange(texts), owner))), pa.array(keys),
-                    pa.concat_arrays([pa.array(ids[first: first + texts], pa.int64()), nothing]),
-                    pa.concat_arrays([pa.array(np.diff(at)), nothing]), pa.concat_arrays([pa.array(known.astype(np.int64)), nothing]),
-                    pa.concat_arrays([pa.array(log), empty]), pa.concat_arrays([pa.array(gain), empty])],
-                    names=["row", "ngram", "doc_id", "n_tokens", "known", "log", "gain"])
-                row += texts
+
+
+class BlockNgrams:
+    """The different n-grams of a block of texts, by order, as rows of word numbers.
+
+    ``keys`` are the hashes of all of them and ``order`` sorts these."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        parts = [_tokens(data, offsets) for _, data, offsets in text_blocks(texts.combine_chunks())]
+        self.tokens = np.concatenate([tokens for tokens, _ in parts])
+        self.at = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(at) for _, at in parts]))))
+        self.words, self.numbers = np.unique(self.tokens, return_inverse=True)
+        size, before = len(self.words), self.numbers
+        self.rows, self.places, keys = {}, {1: (np.arange(len(self.tokens)), self.numbers)}, [self.words & WORD_BITS]
+        for order in (2, 3):
+            ends = _ngrams(self.tokens, self.at, order)
+            different, place = np.unique(before[ends - 1] * size + self.numbers[ends], return_inverse=True)
+            context, last = np.divmod(different, size)
+            self.rows[order] = np.column_stack((context if order == 2 else self.rows[2][context], last))
+            self.places[order] = ends, place
+            before = np.zeros(len(self.tokens), np.int64)
+            before[ends] = place
+            hashes = sum((self.words[self.rows[order][:, k]] * np.uint64(2 * k + 3) for k in range(order)), np.uint64(order))
+            keys.append(mix(hashes) & NGRAM_BITS)
+        self.sizes = [len(k) for k in keys]
+        self.keys = np.concatenate(keys)
+        self.order = np.argsort(self.keys, kind="stable")
+
+    def occurrences(self, learnt: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in those texts that are learnt."""
+        weight = np.repeat(learnt, np.diff(self.at))
+        return np.concatenate([np.bincount(place, weight[ends], size)
+                               for (ends, place), size in zip(self.places.values(), self.sizes)]).astype(np.int32)
+
+
+def _split_ngrams(splits: int) -> Callable[[pa.Table], pa.Table]:
+    """The n-grams of a block and their occurrences in it, a row for each split."""
+    def run(texts: pa.Table) -> pa.Table:
+        found = BlockNgrams(texts["text"])
+        keys, counts = found.keys[found.order], found.occurrences(np.asarray(texts["learnt"]))[found.order]
+        width = (1 << 64) // splits + 1
+        edges = [0, *np.searchsorted(keys, np.array([width * k for k in range(1, splits)], np.uint64)).tolist(), len(keys)]
+        parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        return pa.table([pa.array([k for k, _ in parts], pa.int32()), pa.array([texts["block"][0].as_py()] * len(parts), pa.int64()),
+                         pa.array([packed(np.diff(keys[part], prepend=np.uint64(0))) for _, part in parts], pa.binary()),
+                         pa.array([packed(counts[part]) for _, part in parts], pa.binary())], names=["split", "block", "keys", "counts"])
+    return run
+
+
+def _add_up(blocks: pa.Table) -> pa.Table:
+    """For each block's n-grams of a split, how often they occur in all blocks."""
+    keys = [np.cumsum(unpacked(steps.as_py(), np.uint64)) for steps in blocks["keys"]]
+    edges = np.cumsum([len(k) for k in keys])[:-1]
+    keys = np.concatenate(keys)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.concatenate(([True], keys[1:] != keys[:-1]))
+    sums = np.add.reduceat(np.concatenate([unpacked(c.as_py(), np.int32) for c in blocks["counts"]])[order].astype(np.int64),
+                           np.flatnonzero(new))
+    totals = np.zeros(len(keys), np.int64)
+    totals[order] = sums[np.cumsum(new) - 1]
+    return pa.table([blocks["split"], blocks["block"], pa.array([packed(t) for t in np.split(totals, edges)], pa.binary())],
+                    names=["split", "block", "totals"])
+
+
+def _score(log_all: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        found = BlockNgrams(texts["text"])
+        totals = np.zeros(len(found.keys), np.int64)
+        totals[found.order] = np.concatenate([unpacked(t.as_py(), np.int64) for t in counted.sort_by("split")["totals"]])
+        one, two, three = np.split(totals, np.cumsum(found.sizes)[:-1])
+        logs = np.log10(one + 1.0)
+        trie = NgramTrie(one, logs - log_all, (found.rows[2], two), (found.rows[3], three))
+        gains = np.zeros(len(found.tokens))
+        for order in (2, 3):
+            ends, places = found.places[order]
+            gains[ends] += trie.gains(order, places)
+        sums = lambda x: np.add.reduceat(x, found.at[:-1])
+        n, base = np.diff(found.at), sums(logs[found.numbers]) - np.diff(found.at) * log_all
+        result = pa.table([texts["doc_id"], pa.array(n), pa.array(sums((one > 0)[found.numbers].astype(np.int64))), pa.array(base),
+                           pa.array(base + sums(gains))],
+                          names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        return result.filter(texts["asked"])
     return run
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, learnt: Column | None = None) -> DataFrame:
     """A row per input row: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     ``docs`` needs doc_id and text.  Tokens are words and one end; null and blank
     texts are an end alone.  Scores are log10 probabilities, base_score of the
-    words on their own and score by the model.  Repeated rows score alike."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.trie, model.counts))
-    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _score(shared), "row long, ngram long, doc_id long, n_tokens long, known long, log double, gain double")
-    looked_up = parts.join(model.words, "ngram", "left").withColumn("own", F.col("n_tokens").isNotNull())
-    counted = F.coalesce(F.when(~F.col("own"), F.col("n")), F.lit(0))
-    sums = looked_up.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        (F.sum(F.coalesce("known", F.lit(0))) + F.sum((counted > 0).cast("long"))).alias("n_known"),
-        (F.sum(F.coalesce("log", F.lit(0.0))) + F.sum(F.log10(counted + 1.0))).alias("log"), F.max("gain").alias("gain"))
-    base = F.col("log") - F.col("n_tokens") * model.log_all
-    return sums.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
-                       base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    words on their own and score by the model.  Repeated rows score alike.  If the
+    model's texts are among ``docs``, ``learnt`` may say which they are, so that
+    they are read once."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       F.coalesce(F.lit(False) if learnt is None else learnt, F.lit(False)).alias("learnt"), F.lit(True).alias("asked"))
+    if learnt is None:
+        rows = rows.union(model.texts.select(F.lit(None).cast("long"), "text", F.lit(True), F.lit(False)))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, splits = size // BLOCK_BYTES + 1, size // SPLIT_BYTES + 1
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("long")).repartition(blocks, "block")
+    counted = (rows.groupBy("block").applyInArrow(_split_ngrams(splits), "split int, block long, keys binary, counts binary")
+               .groupBy("split").applyInArrow(_add_up, "split int, block long, totals binary"))
+    scored = rows.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        _score(model.log_all), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every text of the table ``documents``, learnt from the six sevenths that are not held out."""
     docs = read_table(spark, folder, "documents")
     out = held_out(F.col("doc_id"), 7, 2)
-    scored = score_texts(docs, LanguageModel(docs.where(~out)))
+    scored = score_texts(docs, LanguageModel(docs.where(~out)), ~out)
     return scored.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,18 +1,14 @@
 """A compact n-gram trie with smoothed probabilities.
 
-Level k of the trie holds the n-grams of k words.  An n-gram's key is its
-context's position in the level above times the number of words plus its last
+An n-gram's key is its context's number times the number of words plus its last
 word, so the successors of a context are neighbours and the keys rise.  Rising
 keys are stored by Elias-Fano: their low bits in an array, their high bits as
 a unary bit vector.  Looking up many n-grams at once takes a fixed number of
-array operations.  Levels are kept in one memory-mapped file.
+array operations.
 """
 
 from __future__ import annotations
 
-import mmap
-import tempfile
-
 import numpy as np
 
 #: Log probabilities are stored in steps of this size, as 16-bit integers.
@@ -75,92 +71,27 @@ def find_rising(form: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
 
 
 class NgramTrie:
-    """Smoothed probabilities of n-grams of up to three words from a bounded vocabulary.
-
-    ``words`` are the sorted hashes of the vocabulary and ``one`` the log10
-    probabilities of its words alone.  ``counts`` are theirs; ``pairs`` and
-    ``triples`` map n-grams (rows of word numbers, with counts) to be kept.
-    Probabilities are interpolated with an absolute discount, so those of all
-    words after a context sum to one, up to rounding.
+    """Smoothed probabilities of n-grams of up to three words.
+
+    ``counts`` are those of the words and ``one`` their log10 probabilities on
+    their own.  ``pairs`` and ``triples`` are n-grams (rows of word numbers in
+    rising order, with counts); the last two words of a triple must be a pair.
+    The probability after a shorter context counts like ``prior`` occurrences, so
+    those of all words after a context sum to one, up to rounding.  It follows from
+    the counts of an n-gram and its context alone: a trie of some of a corpus's
+    n-grams gives them the same probabilities as one of all.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, one: np.ndarray,
-                 pairs: tuple[np.ndarray, np.ndarray], triples: tuple[np.ndarray, np.ndarray], discount: float = 0.5):
-        size = len(words)
-        key2, n2 = self._sorted(pairs[0][:, 0] * size + pairs[0][:, 1], pairs[1])
-        level2 = encode_rising(key2, size * size + 1)
-        parent = find_rising(level2, triples[0][:, 0] * size + triples[0][:, 1])
-        keep = parent >= 0
-        key3, n3 = self._sorted(parent[keep] * size + triples[0][keep, 2], triples[1][keep])
-        level3 = encode_rising(key3, max(1, len(key2)) * size + 1)
-
-        def left_over(context: np.ndarray, n: np.ndarray, totals: np.ndarray) -> np.ndarray:
-            taken = np.bincount(context, n - discount, len(totals)) / np.maximum(totals, 1)
-            return np.maximum(1 - taken, 1e-9)
-
-        context, last = key2 // size, key2 % size
-        rest1 = left_over(context, n2, counts)
-        p2 = (n2 - discount) / counts[context] + rest1[context] * 10 ** one[last]
-        pair, end = key3 // size, key3 % size
-        rest2 = left_over(pair, n3, n2)
-        middle = key2[pair] % size
-        at = find_rising(level2, middle * size + end)
-        lower = np.where(at >= 0, p2[at] if len(p2) else 0, rest1[middle] * 10 ** one[end])
-        p3 = (n3 - discount) / n2[pair] + rest2[pair] * lower
-        self.arrays = {"words": words, "rest1": quantise(np.log10(rest1)), "rest2": quantise(np.log10(rest2)),
-                       "gain2": quantise(np.log10(p2) - one[last]), "gain3": quantise(np.log10(p3 / lower)),
-                       **{f"2{k}": v for k, v in level2.items()}, **{f"3{k}": v for k, v in level3.items()}}
-
-    @staticmethod
-    def _sorted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
-        return keys[order], counts[order]
-
-    def mapped(self) -> NgramTrie:
-        """The same trie over a memory-mapped temporary file, which goes when it is closed."""
-        with tempfile.TemporaryFile() as file:
-            places = {}
-            for name, array in self.arrays.items():
-                file.write(b"\0" * (-file.tell() % 8))
-                places[name] = file.tell(), array.dtype, len(array)
-                file.write(array.tobytes())
-            file.write(b"\0" * 8)
-            file.flush()
-            memory = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        other = object.__new__(NgramTrie)
-        other.arrays = {k: np.frombuffer(memory, dtype, size, at) for k, (at, dtype, size) in places.items()}
-        return other
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word in the vocabulary, or -1."""
-        words = self.arrays["words"]
-        if not len(words):
-            return np.full(len(hashes), -1, np.int64)
-        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        return np.where(words[at] == hashes, at, -1)
-
-    def gains(self, numbers: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """What the one and two words before it add to the log10 probability of each word.
-
-        ``begins`` are the positions at which a text starts; contexts don't reach beyond."""
-        a, size, total = self.arrays, len(self.arrays["words"]), len(numbers)
-        before, gain = np.full(total, -1, np.int64), np.zeros(total)
-        before[1:] = numbers[:-1]
-        before[begins[begins < total]] = -1
-        known = np.flatnonzero(before >= 0)
-        gain[known] = a["rest1"][before[known]]
-        both = known[numbers[known] >= 0]
-        at = find_rising({k[1:]: v for k, v in a.items() if k[0] == "2"}, before[both] * size + numbers[both])
-        hit = at >= 0
-        gain[both[hit]] = a["gain2"][at[hit]]
-        pair = np.full(total + 1, -1, np.int64)
-        pair[both[hit] + 1] = at[hit]
-        pair = pair[:-1]
-        pair[begins[begins < total]] = -1
-        known = np.flatnonzero(pair >= 0)
-        extra = a["rest2"][pair[known]].astype(np.float64)
-        inside = np.flatnonzero(numbers[known] >= 0)
-        at = find_rising({k[1:]: v for k, v in a.items() if k[0] == "3"}, pair[known[inside]] * size + numbers[known[inside]])
-        extra[inside[at >= 0]] = a["gain3"][at[at >= 0]]
-        gain[known] += extra
-        return gain * STEP
+    def __init__(self, counts: np.ndarray, one: np.ndarray, pairs: tuple[np.ndarray, np.ndarray],
+                 triples: tuple[np.ndarray, np.ndarray], prior: float = 4.0):
+        size, (two, n2), (three, n3) = len(counts), pairs, triples
+        level = encode_rising(two[:, 0] * size + two[:, 1], size * size + 1)
+        p2 = (n2 + prior * 10 ** one[two[:, 1]]) / (counts[two[:, 0]] + prior)
+        context = find_rising(level, three[:, 0] * size + three[:, 1])
+        lower = p2[find_rising(level, three[:, 1] * size + three[:, 2])]
+        p3 = (n3 + prior * lower) / (n2[context] + prior)
+        self.steps = {2: quantise(np.log10(p2) - one[two[:, 1]]), 3: quantise(np.log10(p3 / lower))}
+
+    def gains(self, order: int, places: np.ndarray) -> np.ndarray:
+        """What the first word of n-grams of ``order`` words, given by their places, adds to the log10 probability of the last."""
+        return self.steps[order][places] * STEP

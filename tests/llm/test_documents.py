@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cinder.llm import language_model
 from cinder.llm.language_model import LanguageModel, score_texts
 from cinder.llm.languages import identify_languages, train_filters
 from cinder.llm.mixing import mix_copies, mixed_documents
@@ -168,3 +169,25 @@ def test_language_model_counts_and_gains(spark):
     assert found[0]["score"] > found[0]["base_score"] and found[0]["score"] == pytest.approx(found[3]["score"])
     assert all(r["train_tokens"] == total for r in found)
     assert score_texts(rows(spark, ["a"]), LanguageModel(rows(spark, []))).count() == 1
+
+
+def test_rare_ngrams_count_in_any_partitioning(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(0, 12))) for _ in range(60)]  # made up
+    grams = [[tuple(w[max(0, i - k): i + 1]) for i in range(len(w)) for k in range(min(i, 2) + 1)] for w in ([*t.split(), ""] for t in texts)]
+    count, total = Counter(g for text in grams for g in text), sum(len(t.split()) + 1 for t in texts)
+    different = sum(len(g) == 1 for g in count)
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (count[gram] + 1) / (total + different + 1)
+        return (count[gram] + 4 * probability(gram[1:])) / (count[gram[:-1]] + 4)
+
+    asked = [*texts, "a new b c", "a b c d e f"]
+    expected = [sum(math.log10(probability(tuple(w[max(0, i - 2): i + 1]))) for i in range(len(w))) for w in ([*t.split(), ""] for t in asked)]
+    for partitions, size in ((1, 1 << 20), (9, 300)):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+        monkeypatch.setattr(language_model, "SPLIT_BYTES", size)
+        model = LanguageModel(rows(spark, texts).repartition(partitions))
+        found = score_texts(rows(spark, asked).repartition(partitions), model).orderBy("doc_id").collect()
+        assert [r["score"] for r in found] == pytest.approx(expected, abs=0.02)
