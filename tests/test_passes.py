@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from cinder.operators.messages import unpack_transactions
+from cinder.operators import models
 from cinder.operators.models import fitting_rows
+from cinder.plans import ml
 from cinder.streaming.online import labelled_parsed, standardize_running
 
 
@@ -16,6 +18,21 @@ def test_small_tables_are_fitted_in_few_tasks(spark):
     assert rows.rdd.getNumPartitions() == 1 and rows.count() == 1000
 
 
+def test_a_large_table_in_one_part_is_fitted_in_several_tasks(spark):
+    rows = fitting_rows(spark.range(0, 120_000, 1, 1))
+    assert rows.rdd.getNumPartitions() == 3 and rows.count() == 120_000
+
+
+def test_flower_models_are_fitted_in_several_tasks(spark, tmp_path, monkeypatch):
+    flowers = [(k / 7, k / 5, k / 3, float(k), "ab"[k % 2]) for k in range(500)]
+    spark.createDataFrame(flowers, "C1 double, C2 double, C3 double, C4 double, C5 string").coalesce(1).write.parquet(
+        f"{tmp_path}/flowers.parquet")
+    monkeypatch.setattr(models, "FIT_ROWS", 100)
+    monkeypatch.setattr(models, "leaderboard", lambda train, **_: (train.rdd.getNumPartitions(), train.count()))
+    parts, rows, _, _ = ml._leaderboard(spark, str(tmp_path))
+    assert parts == -(-rows // 100) > 1
+
+
 def test_arriving_transactions_are_parsed_once(spark):
     # messages made up for this test
     texts = ['{"columns": ["a", "b"], "data": [[1.0, 2.0], [3.0, 4.0]]}', '{"data": [[1.0]]}', '{"columns": ["b"]}', "{", None]
