@@ -76,7 +76,7 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
-        for _, data, offsets in text_blocks(texts, 1 << 21):
+        for _, data, offsets in text_blocks(texts):
             if len(self.keys) > self.cached_words:
                 self._clear()
             keys, rows, starts, ends = words(data, offsets, split_marks=True)
@@ -112,6 +112,8 @@ def _word_tokenizer(content: bytes) -> WordTokenizer:
 
 def _pieces(tokenizer: bytes, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task per core; the tokenizer's own threads would only hold memory after it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = _word_tokenizer(tokenizer)
         row = 0
         for batch in batches:

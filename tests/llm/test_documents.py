@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,17 @@ def test_word_tokenizer_equals_the_tokenizer():
     assert [x.tolist() for x in encode(pa.array(texts))] == whole
 
 
+def test_tokenizing_many_texts_needs_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        encode = WordTokenizer(file.read())
+    texts = pa.array(["some words and more " * 1000] * 300)  # 6 MB
+    tracemalloc.start()
+    sizes = {len(ids) for ids in encode(texts)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sizes) == 1 and peak < 60e6
+
+
 def test_packing_keeps_all_tokens(spark):
     places = packed_digests(rows(spark, ["a b c", None, "hello " * 9000])).toPandas()
     assert places.groupby("doc_id")["length"].sum().to_dict() == {0: 4, 1: 1, 2: 9001}
